@@ -17,3 +17,22 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped pandas steps (the exponential averages, network training and
+    scoring) run functions from this package on executors; pickling them by
+    value means executors need no installed copy of the package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
