@@ -76,6 +76,11 @@ def overall_rating(metrics: DataFrame) -> DataFrame:
     return overall_metrics(metrics).select("avg_r2", _rating("avg_r2").alias("rating"))
 
 
+def overall_summary(metrics: DataFrame) -> DataFrame:
+    """Mean R², mean MAE and the overall rating in one row."""
+    return overall_metrics(metrics).select("avg_r2", "avg_mae", _rating("avg_r2").alias("rating"))
+
+
 def graded_report(metrics: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Per symbol with metrics: n, MAE, RMSE, R², grade and test-period sentiment."""
     return (metrics.join(sentiment, "symbol", "left")
