@@ -125,13 +125,16 @@ def score_columns(df, text: str, toks: str, valences: str, kinds: str, out: str
     return df.withColumn(out, score).drop("__has_lower", "__pivot", "__matched", "__v", "__s")
 
 
-def score_with_maps(df, text: str, lexicon_map: Column, modifier_map: Column, out: str = "score"):
-    """Adds the compound score using literal maps token -> valence and token -> kind."""
+def score_with_lookups(df, text: str, lexicon, modifiers, out: str = "score"):
+    """Adds the compound score using constant-time look-ups token -> valence and token -> kind.
+
+    ``lexicon`` and ``modifiers`` are ``tickwise.functions.lookup.Lookup`` tables.
+    """
     df = df.withColumn("__toks", tokens(text))
     df = df.withColumn("__low", F.transform("__toks", lambda x: F.lower(x)))
     df = df.withColumns({
-        "__vals": F.transform("__low", lambda x: F.try_element_at(lexicon_map, x)),
-        "__kinds": F.transform("__low", lambda x: F.try_element_at(modifier_map, x)),
+        "__vals": F.transform("__low", lambda x: lexicon.get(x)),
+        "__kinds": F.transform("__low", lambda x: modifiers.get(x)),
     })
     df = score_columns(df, text, "__toks", "__vals", "__kinds", out)
     return df.drop("__toks", "__low", "__vals", "__kinds")

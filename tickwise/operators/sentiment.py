@@ -1,8 +1,9 @@
 """Headline scoring against a lexicon table, and the daily mean.
 
 The lexicon and the modifier list are dimension tables. When they are
-small enough (checked by counting first) they become literal maps inside
-the scoring expression, so scoring is a narrow projection with no join and
+small enough (checked while collecting them) they become perfect-hash
+look-up tables inside the scoring expression (``tickwise.functions.lookup``),
+so scoring is a narrow projection with constant-time look-ups, no join and
 no shuffle. A larger lexicon is joined instead: tokens are exploded with
 their positions, joined to the lexicon and the modifiers, and regrouped per
 headline, which shuffles the tokens once but never collects the lexicon.
@@ -13,32 +14,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.sentiment import score_columns, score_with_maps, tokens
+from tickwise.functions.lookup import build_lookup
+from tickwise.functions.sentiment import score_columns, score_with_lookups, tokens
 from tickwise.operators.news import drop_blank_titles, with_article_day, with_article_time
+from tickwise.operators.parallel import spread
 
 # Largest lexicon (or modifier list) inlined as a literal map.
 MAX_INLINE_ENTRIES = 200_000
 
 
-def _as_map(table: DataFrame, key: str, value: str, limit: int):
-    rows = table.select(key, value).filter(F.col(key).isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    keys = [r[key] for r in rows]
-    values = [r[value] for r in rows]
-    if not keys:
-        return F.create_map().cast(f"map<string,{table.schema[value].dataType.simpleString()}>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
-
-
 def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     text_col: str = "title", out: str = "score",
                     max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
-    """Adds the compound sentiment score of ``text_col`` in [-1, 1]."""
-    lex = _as_map(lexicon, "token", "valence", max_inline)
-    mods = _as_map(modifiers, "token", "kind", max_inline)
+    """Adds the compound sentiment score of ``text_col`` in [-1, 1].
+
+    Scoring is per-row CPU work, so an input with fewer partitions than
+    cores is spread first (see ``spread``); large inputs are left as they are.
+    """
+    if not headlines.isStreaming:
+        headlines = spread(headlines)
+    lex = build_lookup(lexicon, "token", "valence", max_inline)
+    mods = build_lookup(modifiers, "token", "kind", max_inline)
     if lex is not None and mods is not None:
-        return score_with_maps(headlines, text_col, lex, mods, out)
+        return score_with_lookups(headlines, text_col, lex, mods, out)
     return _score_by_join(headlines, lexicon, modifiers, text_col, out)
 
 
