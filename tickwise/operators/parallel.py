@@ -13,7 +13,9 @@ def spread(df: DataFrame, target: int | None = None) -> DataFrame:
     otherwise put CPU-heavy per-row work such as headline scoring on one or
     two cores. Counting partitions plans the query but runs no job.
     """
-    want = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = target or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep their partitioning
+    return df.repartition(want) if have < want else df

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import in_date_range, is_present, nan_to_null
 
-__all__ = ["in_date_range"]
-
 PRICE_FIELDS = ("open", "high", "low", "close", "volume")
 FLOAT_FIELDS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("symbol", "date") + PRICE_FIELDS

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.functions.columns import in_date_range
 from tickwise.operators import indicators as ind
 from tickwise.operators import prices as px
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
@@ -150,7 +151,7 @@ def return_matrix(spark: SparkSession, folder: str) -> DataFrame:
     symbols = _model_symbols(spark, folder)
     prices = read_prices(spark, folder)
     dates = px.calendar_dates(prices.filter(
-        px.in_date_range("date", px.MODEL_START, px.MODEL_END, False)))
+        in_date_range("date", px.MODEL_START, px.MODEL_END, False)))
     filled = px.forward_fill_closes(prices, symbols=symbols)
     returns = px.daily_returns(filled)
     wide = returns.groupBy("date").pivot("symbol", symbols).agg(F.first("daily_return"))

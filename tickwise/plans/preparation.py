@@ -19,7 +19,7 @@ from tickwise.operators import features as ft
 from tickwise.operators.indicators import technical_indicators
 from tickwise.operators.prices import MODEL_END, MODEL_START, complete_bars
 from tickwise.plans.headlines import daily_sentiment_series
-from tickwise.session import scratch_path
+from tickwise.session import checkpoint, scratch_path
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
 
 MODEL_LIST = 1
@@ -111,9 +111,11 @@ def build_features_frame(p: Prepared) -> DataFrame:
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model-ready rows: scaled features, split label and flags; the scaler state is written."""
     p = prepare(spark, folder)
-    scaler = ft.minmax_fit(p.frame)
-    scaler.write.mode("overwrite").parquet(scratch_path(spark, "scaler"))
-    return build_features_frame(p)
+    # One computation feeds both outputs: the rows are checkpointed, then the
+    # scaler table and the returned rows are read from the checkpoint.
+    frame = checkpoint(p.frame)
+    ft.minmax_fit(frame).write.mode("overwrite").parquet(scratch_path(spark, "scaler"))
+    return build_features_frame(Prepared(p.symbols, p.indicators, p.joined, frame))
 
 
 def train_sequences(spark: SparkSession, folder: str) -> DataFrame:

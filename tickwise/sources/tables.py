@@ -89,7 +89,7 @@ def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_symbols(watchlist: DataFrame, list_id: int, limit: int = 10_000) -> list[str]:
-    """The symbols of one named list in position order.
+    """The distinct symbols of one named list in position order (first position wins).
 
     A list names the columns of a wide output (one per symbol), so it must
     be small; more than ``limit`` entries is refused rather than collected.
@@ -99,4 +99,8 @@ def watchlist_symbols(watchlist: DataFrame, list_id: int, limit: int = 10_000) -
             .orderBy("position").limit(limit + 1).collect())
     if len(rows) > limit:
         raise ValueError(f"watchlist {list_id} has more than {limit} symbols")
-    return [r["symbol"] for r in rows]
+    symbols: list[str] = []
+    for r in rows:
+        if r["symbol"] not in symbols:
+            symbols.append(r["symbol"])
+    return symbols
