@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.functions.columns import in_date_range
 from tickwise.operators import indicators as ind
 from tickwise.operators import prices as px
+from tickwise.session import scratch_path
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
 
+log = logging.getLogger(__name__)
+
 # The list of the forecast's symbols in the watchlist table.
 MODEL_LIST = 1
 
@@ -95,8 +100,16 @@ def technical_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def technical_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Aligned, filled closes with returns, bands, RSI and MACD; warm-up kept."""
-    return ind.technical_analysis(read_prices(spark, folder))
+    """Aligned, filled closes with returns, bands, RSI and MACD; warm-up kept.
+
+    The per-symbol count of missing closes before and after the fill is
+    written as a table (one row per symbol) beside the checkpoints.
+    """
+    prices = read_prices(spark, folder)
+    report = scratch_path(spark, "close-fill-report")
+    ind.missing_close_report(prices).write.mode("overwrite").parquet(report)
+    log.info("missing closes before and after the fill: %s", report)
+    return ind.technical_analysis(prices)
 
 
 def technical_analysis_fill_report(spark: SparkSession, folder: str) -> DataFrame:
