@@ -112,8 +112,8 @@ def technical_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return ind.technical_analysis(prices)
 
 
-def technical_analysis_fill_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing closes per symbol before and after the fill of the technical analysis."""
+def close_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing closes per symbol on the aligned calendar, before and after the forward fill."""
     return ind.missing_close_report(read_prices(spark, folder))
 
 
