@@ -13,6 +13,7 @@ from tests.brute_sentiment import score as brute_score
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tickwise.operators import news as nw
 from tickwise.plans import headlines, load_sql
+from tickwise.operators.sentiment import score_headlines
 from tickwise.sources.daily_file import scan_daily_sentiment, write_daily_sentiment
 from tickwise.sources.tables import read_lexicon, read_modifiers, read_news
 
@@ -40,11 +41,16 @@ def _dicts(spark, folder):
     return lex, mods
 
 
-def test_scores_match_brute_force(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_scores_match_brute_force(spark, which):
+    from tests.conftest import data_root
+
+    sf_dir = os.path.join(data_root(), which)
     lex, mods = _dicts(spark, sf_dir)
-    clean = nw.drop_blank_titles(read_news(spark, sf_dir))
-    got = headlines.score_headlines(spark, sf_dir).join(
-        clean.select("article_id", "title").dropDuplicates(["article_id"]), "article_id")
+    # Article ids may repeat with different titles, so keep each row's own title.
+    clean = nw.drop_blank_titles(read_news(spark, sf_dir).select("article_id", "date_raw", "title"))
+    got = score_headlines(clean, read_lexicon(spark, sf_dir), read_modifiers(spark, sf_dir))
+    assert got.count() == headlines.score_headlines(spark, sf_dir).count()
     rows = got.collect()
     assert rows
     for r in rows:
