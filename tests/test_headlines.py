@@ -58,7 +58,11 @@ def test_scores_match_brute_force(spark, which):
         assert -1.0 <= r.score <= 1.0
 
 
-def test_daily_mean_matches_brute_force(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_mean_matches_brute_force(spark, which):
+    from tests.conftest import data_root
+
+    sf_dir = os.path.join(data_root(), which)
     lex, mods = _dicts(spark, sf_dir)
     timed = nw.with_article_day(nw.with_article_time(nw.drop_blank_titles(read_news(spark, sf_dir))))
     sums = collections.defaultdict(lambda: [0.0, 0])
