@@ -301,7 +301,6 @@ def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 KEPT = "struct<kept: binary, n_removed: long, n_spans: long>"
 
 
-@F.arrow_udf(KEPT)
 def cut_text(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """The bytes of a text outside the given parts."""
     for text, marks, parts in batches:
@@ -343,7 +342,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     parts = (edges.mapInArrow(compare_edges, "doc_id long, start long, stop long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("parts")))
     cut = marked.join(parts, "doc_id", "left").select(
-        "doc_id", "text", cut_text("text", "marks", "parts").alias("cut"))
+        "doc_id", "text", F.arrow_udf(cut_text, KEPT)("text", "marks", "parts").alias("cut"))
     return cut.select("doc_id", "text", "cut.*")
 
 
