@@ -29,7 +29,7 @@ from tickwise.llm import tables
 
 NEVER = np.int64(1 << 62)
 # Encoded words a task remembers. It bounds memory and does not change results.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 # Characters with the White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -223,7 +223,7 @@ def encode_new_words(vocabulary: BytePairVocabulary, memo: dict, words: Iterable
     memo.update(zip(plain, map(keep, vocabulary.encode_words([w.encode() for w in plain]))))
 
 
-def texts_in_blocks(batch: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def texts_in_blocks(batch: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of a batch, in lists of about so many characters; null becomes empty."""
     block, size = [], 0
     for value in batch:

@@ -93,7 +93,7 @@ class Windows:
                            int(lengths.sum()) + len(words)), lengths
 
 
-def text_blocks(batch: pa.Array, size: int = 4_000_000) -> Iterator[list[bytes]]:
+def text_blocks(batch: pa.Array, size: int = 1_000_000) -> Iterator[list[bytes]]:
     """The texts of a batch as UTF-8, in lists of about ``size`` bytes; null becomes empty."""
     block, held = [], 0
     for value in batch.cast(pa.binary()):

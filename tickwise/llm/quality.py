@@ -33,7 +33,7 @@ BUCKETS, SIZE = 8192, 64
 REPEATED = 0
 # The table of vectors is added up in so many pieces.
 PIECES = 32
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 HIDDEN, STEPS, RATE = 32, 400, 0.01
 
 

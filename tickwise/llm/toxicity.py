@@ -33,7 +33,7 @@ SAMPLE = 3000
 WINDOW = re.compile(r"[^\W\d_]{1,32}")
 BEGIN, END = "<<", ">>"
 SHARED_BYTES = OWN_BYTES = 8000
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 # Largest difference in bytes that is told apart.
 MOST = 8
 
