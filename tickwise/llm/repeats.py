@@ -155,6 +155,8 @@ def cut_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text, marks in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()),
                                        batch.column(2)):
+            if not marks.is_valid:
+                continue
             marks = marks.values.filter(marks.values.field("anchor").is_valid())
             if len(marks):
                 data = text.as_py()
