@@ -30,9 +30,9 @@ from tickwise.llm import tables
 LENGTH = 100
 ANCHOR = 24
 # Bytes of text that a task works on at a time. Longer texts are cut; the pieces overlap.
-PIECE = 4_000_000
+PIECE = 1_000_000
 # Bytes of segments that are sorted at a time, if the segments of one anchor are not more.
-EDGES = 8_000_000
+EDGES = 2_000_000
 WIDTH = np.uint64(32)
 
 
