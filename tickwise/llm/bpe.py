@@ -248,17 +248,11 @@ def encoder(spark: SparkSession, path: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
         split, memo = Splitter(vocabulary), {}
-        for batch in batches:
-            ids, lengths = [np.zeros(0, np.int32)], []
-            for texts in texts_in_blocks(batch):
-                words = [split(text) for text in texts]
-                encode_new_words(vocabulary, memo, set(chain.from_iterable(words)))
-                for own in words:
-                    found = list(chain.from_iterable(map(memo.__getitem__, own)))
-                    ids.append(np.array(found, np.int32))
-                    lengths.append(len(found))
-            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        for texts in chain.from_iterable(map(texts_in_blocks, batches)):
+            words = [split(text) for text in texts]
+            encode_new_words(vocabulary, memo, set(chain.from_iterable(words)))
+            ids = [list(chain.from_iterable(map(memo.__getitem__, own))) for own in words]
+            yield pa.array(ids, pa.list_(pa.int32()))
 
     return encode
 
@@ -272,10 +266,9 @@ def decoder(spark: SparkSession, path: str):
         tokens = shared.value
         known = dict(enumerate(tokens))
         for batch in batches:
-            yield pa.array([
-                b"".join([known.get(i, b"") for i in ids.values.to_numpy(zero_copy_only=False).tolist()]
-                         ).decode("utf-8", "replace") if ids.is_valid else None
-                for ids in batch], pa.string())
+            for start in range(0, len(batch), 500):
+                yield pa.array([b"".join([known.get(i, b"") for i in ids.as_py()]).decode("utf-8", "replace")
+                                if ids.is_valid else None for ids in batch[start:start + 500]], pa.string())
 
     return decode
 
