@@ -29,7 +29,7 @@ from tickwise.llm import tables
 
 NEVER = np.int64(1 << 62)
 # Encoded words a task remembers. It bounds memory and does not change results.
-MEMO_WORDS = 100_000
+MEMO_WORDS = 200_000
 # Characters with the White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
