@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import tempfile
 
 import pytest
@@ -134,3 +135,46 @@ def test_global_positions_are_a_permutation(spark, sf_dir):
     ranked = nw.global_positions(clean.select("article_id", "ts", "title"), partitions=5)
     pos = sorted(r.position for r in ranked.select("position").collect())
     assert pos == list(range(1, len(pos) + 1))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_scores_with_a_joined_lexicon_match_brute_force(spark, which):
+    from tests.conftest import data_root
+    from tickwise.operators.sentiment import score_headlines
+    from tickwise.sources.tables import read_lexicon, read_modifiers
+
+    sf_dir = os.path.join(data_root(), which)
+    lex, mods = _dicts(spark, sf_dir)
+    titles = nw.drop_blank_titles(read_news(spark, sf_dir)).select("article_id", "title").repartition(5)
+    scored = score_headlines(titles, read_lexicon(spark, sf_dir), read_modifiers(spark, sf_dir), max_inline=10)
+    rows = scored.collect()
+    assert len(rows) == titles.count()
+    assert all(abs(r.score - brute_score(r.title, lex, mods)) < 1e-9 for r in rows)
+
+
+def test_positions_do_not_need_exchange_reuse(spark, sf_dir):
+    clean = nw.with_article_time(nw.drop_blank_titles(read_news(spark, sf_dir)))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = nw.global_positions(clean, partitions=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    ranked.sort(key=lambda r: r.position)
+    assert [r.position for r in ranked] == list(range(1, len(ranked) + 1))
+    keys = [(r.ts is None, -r.ts.timestamp() if r.ts else 0, r.article_id) for r in ranked]
+    assert keys == sorted(keys)
+
+
+def test_daily_mean_is_the_same_for_any_partitioning(spark, sf_dir):
+    from tickwise.operators.sentiment import daily_sentiment
+
+    rng = random.Random(3)
+    rows = [(f"2020-01-{1 + i % 9:02d}", round(rng.uniform(-1, 1), 4)) for i in range(5000)]
+    scored = spark.createDataFrame(rows, "date string, score double")
+    first, second = (dict(daily_sentiment(scored.repartition(n)).collect()) for n in (4, 13))
+    assert first == second
+
+
+def test_all_headlines_count_in_the_daily_series(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(nw, "latest_n", lambda *_: pytest.fail("headlines were cut"))
+    assert headlines.news_to_daily_sentiment(spark, sf_dir).count() > 0

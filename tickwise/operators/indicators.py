@@ -113,18 +113,7 @@ def ema_values(x: np.ndarray, span: float) -> np.ndarray:
     Leading missing values stay missing and the first present value seeds
     the average; a later missing value repeats the previous average.
     """
-    alpha = 2.0 / (span + 1.0)
-    keep = 1.0 - alpha
-    out = np.full(len(x), np.nan)
-    prev = None
-    for i, v in enumerate(x.tolist()):
-        if v != v:  # NaN marks a missing value
-            if prev is not None:
-                out[i] = prev
-            continue
-        prev = v if prev is None else keep * prev + alpha * v
-        out[i] = prev
-    return out
+    return pd.Series(x).ewm(span=span, adjust=False, ignore_na=True).mean().to_numpy()
 
 
 def _macd_frame(pdf: pd.DataFrame, col: str, fast: int, slow: int, signal: int,

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import NON_BLANK_PATTERN, article_day, has_text, parse_article_time
+from tickwise.session import checkpoint
+
 
 def newest_first() -> tuple[Column, ...]:
     """Newest first, undated last, then id and title: a total order up to
@@ -70,7 +72,8 @@ def global_positions(df: DataFrame, order: tuple[Column, ...] | None = None,
     """
     order = order or newest_first()
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Both sides of the join below must see the same partitions, so they are written once.
+    ranged = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).withColumns({
         "__part": F.shiftright("__id", 33),
         "__local": F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)),

@@ -11,7 +11,7 @@ headline, which shuffles the tokens once but never collects the lexicon.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.lookup import build_lookup
@@ -42,24 +42,32 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
 
 def _score_by_join(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                    text_col: str, out: str) -> DataFrame:
-    """Scoring for a lexicon too large to inline: explode, join, regroup."""
-    rows = headlines.withColumn("__row", F.monotonically_increasing_id())
-    toks = rows.select("__row", F.posexplode(tokens(text_col)).alias("__pos", "__tok"))
+    """Scoring for a lexicon too large to inline: explode, join, regroup.
+
+    A score depends on the text alone, so each distinct text is scored once and joined back.
+    """
+    texts = headlines.select(F.col(text_col).alias("__text")).distinct()
+    toks = texts.select("__text", F.posexplode(tokens("__text")).alias("__pos", "__tok"))
     toks = toks.withColumn("__low", F.lower("__tok"))
     lex = lexicon.select(F.col("token").alias("__low"), F.col("valence").alias("__val"))
     mods = modifiers.select(F.col("token").alias("__low"), F.col("kind").alias("__kind"))
     tagged = toks.join(lex, "__low", "left").join(mods, "__low", "left")
-    grouped = tagged.groupBy("__row").agg(F.array_sort(F.collect_list(
+    grouped = tagged.groupBy("__text").agg(F.array_sort(F.collect_list(
         F.struct("__pos", "__tok", "__val", "__kind"))).alias("__t"))
-    joined = rows.join(grouped, "__row", "left")
+    joined = texts.join(grouped, "__text", "left")
     t = F.coalesce(F.col("__t"), F.array().cast(grouped.schema["__t"].dataType))
     joined = joined.withColumns({
         "__toks": F.transform(t, lambda x: x["__tok"]),
         "__vals": F.transform(t, lambda x: x["__val"]),
         "__kinds": F.transform(t, lambda x: x["__kind"]),
     })
-    scored = score_columns(joined, text_col, "__toks", "__vals", "__kinds", out)
-    return scored.drop("__row", "__t", "__toks", "__vals", "__kinds")
+    scored = score_columns(joined, "__text", "__toks", "__vals", "__kinds", out).select("__text", out)
+    return headlines.join(scored, F.col(text_col).eqNullSafe(F.col("__text")), "left").drop("__text")
+
+
+def ten_thousandths(score: str) -> Column:
+    """Scores have four decimals. As whole numbers they add up to the same sum in any order."""
+    return F.round(F.col(score) * 10_000).cast("long")
 
 
 def daily_sentiment(scored: DataFrame, date_col: str = "date", score_col: str = "score",
@@ -69,7 +77,7 @@ def daily_sentiment(scored: DataFrame, date_col: str = "date", score_col: str =
     The mean is planned as a partial (map-side) sum and count, so a day with
     a burst of headlines is combined before the shuffle.
     """
-    aggs = [F.avg(score_col).alias("sentiment_score_mean_day")]
+    aggs = [(F.sum(ten_thousandths(score_col)) / (F.count(score_col) * 10_000)).alias("sentiment_score_mean_day")]
     if counts:
         aggs.append(F.count(F.lit(1)).alias("headlines"))
     return scored.filter(F.col(date_col).isNotNull()).groupBy(date_col).agg(*aggs)

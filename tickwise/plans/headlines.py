@@ -97,16 +97,16 @@ class DailySentimentRun:
 
 def run_news_to_daily_sentiment(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                                 out_path: str | None = None, sep: str = ",",
-                                n: int = nw.DEFAULT_CAP) -> DailySentimentRun:
+                                n: int | None = None) -> DailySentimentRun:
     """Raw headlines to one mean sentiment score per day, written as a delimited file.
 
-    Steps: audit titles; drop blank titles; parse times; keep the newest n
-    (undated rows last); score; average per UTC day; write with a header.
+    Steps: audit titles; drop blank titles; parse times; score; average per UTC day;
+    write with a header. With ``n``, only the newest n headlines count (undated rows last).
     """
     headlines = news.select(*HEADLINE_COLUMNS)
     quality = nw.title_quality_profile(headlines)
     clean = nw.with_article_time(nw.drop_blank_titles(headlines))
-    kept = nw.latest_n(clean, n)
+    kept = clean if n is None else nw.latest_n(clean, n)
     scored = _score(nw.with_article_day(kept), lexicon, modifiers)
     daily = _daily_mean(scored)
     if out_path is not None:
@@ -147,7 +147,7 @@ def scan_daily_sentiment(spark: SparkSession, folder: str, sep: str = ",") -> Da
 
 
 def daily_sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The capped daily series as the forecast consumes it (not written to a file)."""
+    """The daily series as the forecast consumes it (not written to a file)."""
     return run_news_to_daily_sentiment(_headline_table(spark, folder), read_lexicon(spark, folder),
                                        read_modifiers(spark, folder)).daily
 
