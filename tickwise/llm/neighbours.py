@@ -155,16 +155,16 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id",
             continue
         codes = BinaryCodes(np.stack(picked["embedding"]), k)
         ids, queries = own["vec_id"].to_numpy(), np.stack(own["embedding"])
-        for radius in (codes.radius, BITS):
+        for radius in sorted({codes.radius, BITS}):
             shared = context.broadcast((codes, ids, queries, radius))
-            found = checkpoint(rows.mapInArrow(lambda b, s=shared: search(b, *s.value, k), schema)
-                               .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k))
-            full = found.filter(F.col("rank") == k).select("query_id").toPandas()["query_id"]
-            short = ~np.isin(ids, full)
-            if radius < BITS and short.any():
-                found = found.join(F.broadcast(full.to_frame().pipe(vectors.sparkSession.createDataFrame)),
-                                   "query_id", "left_semi") if len(full) else found.limit(0)
+            found = (rows.mapInArrow(lambda b, s=shared: search(b, *s.value, k), schema)
+                     .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k))
+            if radius < BITS:  # those with fewer are searched again
+                found = (found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("query_id")))
+                         .filter(F.col("n") == k).drop("n"))
+            found = checkpoint(found)
             result = found if result is None else result.unionByName(found)
+            short = ~np.isin(ids, found.select("query_id").distinct().toPandas()["query_id"])
             ids, queries = ids[short], queries[short]
             if not len(ids):
                 break
