@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows
 from tickwise.operators import features as ft
 from tickwise.operators import indicators as ind
+from tickwise.operators.prices import forward_fill_closes
 from tickwise.sources.tables import read_prices
 
 COLS = ["symbol", "date", "close", "rsi", "upper_bollinger", "lower_bollinger", "macd", "signal_line"]
 
 
 def _signals(prices):
-    return ind.indicator_signals(ind.technical_analysis(prices))
+    return ind.indicator_signals(ind.technical_analysis(forward_fill_closes(prices)))
 
 
 def test_partitioning_and_row_order_do_not_matter(spark, tiny_dir):

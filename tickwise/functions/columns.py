@@ -42,6 +42,11 @@ def has_text(c: str | Column) -> Column:
     return F.coalesce(col_(c).rlike(NON_BLANK_PATTERN), F.lit(False))
 
 
+def trim_blanks(c: str | Column) -> Column:
+    """Text without the blank characters at either end."""
+    return F.regexp_replace(col_(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
 # Publication times the feed writes: a date, a date and time, or a date and
 # time followed by " UTC" (all UTC, 24-hour clock).
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?)?$"

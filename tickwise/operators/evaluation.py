@@ -7,7 +7,7 @@ position, so a symbol with a short history cannot shift another's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import overall_rating as _rating
@@ -25,40 +25,39 @@ def previous_close_forecast(prepared: DataFrame, value: str = "close", out: str
     return prepared.withColumn(out, F.when(eligible, prev))
 
 
-def attach_predictions(test_rows: DataFrame, predictions: DataFrame,
-                       prediction: str = "prediction") -> DataFrame:
-    """Each test row with its prediction matched on (symbol, date); null where none exists."""
-    preds = predictions.select("symbol", "date", F.col(prediction).alias("prediction"))
-    return test_rows.select("symbol", "date", "close").join(preds, ["symbol", "date"], "left")
-
-
-def regression_metrics(paired: DataFrame, actual: str = "close", predicted: str = "prediction") -> DataFrame:
+def regression_metrics(paired: DataFrame, actual: str = "close", predicted: str = "prediction",
+                       also: dict[str, Column] | None = None) -> DataFrame:
     """n, MAE, RMSE and R² per symbol over rows that have a prediction.
 
     ``R² = 1 - SSE / SST``; it may be negative. With constant actuals it is
     1 for an exact fit and 0 otherwise; with fewer than two rows it is null.
-    One aggregation, planned with partial (map-side) aggregation.
+    One aggregation, planned with partial (map-side) aggregation. ``also`` names
+    further aggregates, taken over all rows of the symbol.
     """
-    rows = paired.filter(F.col(predicted).isNotNull())
+    also = also or {}
     e = F.col(predicted) - F.col(actual)
-    stats = rows.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
+    stats = paired.groupBy("symbol").agg(
+        F.count(predicted).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),
         F.sum(e * e).alias("sse"),
-        F.var_pop(actual).alias("var_y"))
+        F.var_pop(F.when(F.col(predicted).isNotNull(), F.col(actual))).alias("var_y"),
+        *[value.alias(name) for name, value in also.items()]).filter("n > 0")
     sst = F.col("var_y") * F.col("n")
     r2 = (F.when(F.col("n") < 2, F.lit(None).cast("double"))
           .when(sst == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("sse") / sst))
-    return stats.select("symbol", "n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
+    return stats.select("symbol", "n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"), *also)
+
+
+def sentiment_stats(col: str = "sentiment_score_mean_day") -> dict[str, Column]:
+    return {"sentiment_mean": F.avg(col), "sentiment_std": F.stddev_samp(col)}
 
 
 def holdout_sentiment_stats(prepared: DataFrame, col: str = "sentiment_score_mean_day") -> DataFrame:
     """Mean and sample deviation of daily sentiment over each symbol's test rows."""
     test = prepared.filter(F.col("split") == "test")
-    return test.groupBy("symbol").agg(F.avg(col).alias("sentiment_mean"),
-                                      F.stddev_samp(col).alias("sentiment_std"))
+    return test.groupBy("symbol").agg(*[value.alias(name) for name, value in sentiment_stats(col).items()])
 
 
 def quality_grade(metrics: DataFrame) -> DataFrame:
@@ -81,8 +80,15 @@ def overall_summary(metrics: DataFrame) -> DataFrame:
     return overall_metrics(metrics).select("avg_r2", "avg_mae", _rating("avg_r2").alias("rating"))
 
 
-def graded_report(metrics: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Per symbol with metrics: n, MAE, RMSE, R², grade and test-period sentiment."""
-    return (metrics.join(sentiment, "symbol", "left")
-            .select("symbol", "n", "mae", "rmse", "r2", _grade("r2").alias("grade"),
-                    "sentiment_mean", "sentiment_std"))
+def graded_report(test_rows: DataFrame) -> DataFrame:
+    """Per symbol with predictions: n, MAE, RMSE, R², grade and test-period sentiment."""
+    return regression_metrics(test_rows, also=sentiment_stats()).select(
+        "symbol", "n", "mae", "rmse", "r2", _grade("r2").alias("grade"), "sentiment_mean", "sentiment_std")
+
+
+def compare_forecasts(test_rows: DataFrame, predicted: str = "prediction", baseline: str = "baseline") -> DataFrame:
+    """Metrics of two forecasts of the same rows, and whether the first has the smaller RMSE."""
+    own = regression_metrics(test_rows, predicted=predicted)
+    base = regression_metrics(test_rows, predicted=baseline).select(
+        "symbol", *[F.col(c).alias(f"baseline_{c}") for c in ("mae", "rmse", "r2")])
+    return own.join(base, "symbol").withColumn("beats_baseline", F.col("rmse") < F.col("baseline_rmse"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tickwise.functions.columns import gain, loss
 from tickwise.operators.prices import (
-    MODEL_END, MODEL_START, by_symbol, complete_bars, daily_returns, forward_fill_closes)
+    MODEL_END, MODEL_START, by_symbol, complete_bars, daily_returns)
 
 
 def _frame(n: int) -> Window:
@@ -169,29 +169,30 @@ def add_emas(df: DataFrame, col: str = "close", spans=(12, 26)) -> DataFrame:
 INDICATOR_COLUMNS = ("rsi", "macd", "signal_line", "sma_20", "upper_bollinger", "lower_bollinger")
 
 
-def technical_indicators(prices: DataFrame, start=MODEL_START, end=MODEL_END) -> DataFrame:
-    """The forecast's indicator bundle over complete bars of the period.
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """Bars with zero-seeded RSI, MACD, signal line and 20-bar Bollinger bands.
 
-    Zero-seeded RSI, MACD and signal line, 20-bar Bollinger bands; rows
-    where any of the six is missing are dropped afterwards, so dropping
+    Rows where any of the six is missing are dropped afterwards, so dropping
     changes no kept value.
     """
-    bars = complete_bars(prices, start, end, True)
     df = add_rsi(bars, "close", 14, zero_seeded=True)
     df = bollinger_bands(df, "close", 20, 2.0)
     df = add_macd(df, "close")
-    df = df.na.drop("any", subset=list(INDICATOR_COLUMNS))
-    return df.select("symbol", "date", "open", "high", "low", "close", "volume",
-                     "rsi", "macd", "signal_line", "sma_20", "upper_bollinger", "lower_bollinger")
+    return df.na.drop("any", subset=list(INDICATOR_COLUMNS))
+
+
+def technical_indicators(prices: DataFrame, start=MODEL_START, end=MODEL_END) -> DataFrame:
+    """The forecast's indicator bundle over complete bars of the period."""
+    return with_indicators(complete_bars(prices, start, end, True)).select(
+        "symbol", "date", "open", "high", "low", "close", "volume",
+        "rsi", "macd", "signal_line", "sma_20", "upper_bollinger", "lower_bollinger")
 
 
-def technical_analysis(prices: DataFrame, start=MODEL_START, end=MODEL_END,
-                       end_inclusive: bool = False) -> DataFrame:
+def technical_analysis(filled: DataFrame) -> DataFrame:
     """Aligned, forward-filled closes with returns, bands, RSI and MACD.
 
     Warm-up rows are kept, with null indicators.
     """
-    filled = forward_fill_closes(prices, start, end, end_inclusive)
     df = daily_returns(filled, "close_filled")
     df = df.withColumns({"sma_20": rolling_mean_col("close_filled", 20),
                          "__std": rolling_std_col("close_filled", 20)})
@@ -203,10 +204,8 @@ def technical_analysis(prices: DataFrame, start=MODEL_START, end=MODEL_END,
                      "upper_bollinger", "lower_bollinger", "rsi", "macd", "signal_line")
 
 
-def missing_close_report(prices: DataFrame, start=MODEL_START, end=MODEL_END,
-                         end_inclusive: bool = False) -> DataFrame:
+def missing_close_report(filled: DataFrame) -> DataFrame:
     """Missing closes per symbol on the aligned calendar, before and after the fill."""
-    filled = forward_fill_closes(prices, start, end, end_inclusive)
     return filled.groupBy("symbol").agg(
         F.count_if(F.col("close").isNull()).alias("missing_before_fill"),
         F.count_if(F.col("close_filled").isNull()).alias("missing_after_fill"))
@@ -234,3 +233,31 @@ def signal_days(signals: DataFrame) -> DataFrame:
             | F.col("band_signal").isin("above", "below"))
     return signals.filter(keep).select("symbol", "date", "close", "rsi", "upper_bollinger",
                                        "lower_bollinger", "rsi_signal", "band_signal")
+
+
+def signal_outcomes(prices: DataFrame, start=MODEL_START, end=MODEL_END) -> DataFrame:
+    """What followed each signal of a symbol: days, mean return to the next bar, share of rises.
+
+    ``usual_return`` is the symbol's mean over all its rows, to compare with. Rows without
+    a next bar, or with a close of 0, don't count.
+    """
+    bars = complete_bars(prices, start, end, True)
+    rows = with_indicators(bars.withColumn("next_close", F.lead("close").over(by_symbol())))
+    rows = rows.withColumn("next_return", F.try_divide("next_close", "close") - 1).filter("next_return is not null")
+    rows = rows.withColumn("usual_return", F.avg("next_return").over(Window.partitionBy("symbol")))
+    close, rsi = F.col("close"), F.col("rsi")
+    given = {
+        "overbought": rsi > 70,
+        "oversold": rsi < 30,
+        "above_bands": close > F.col("upper_bollinger"),
+        "below_bands": close < F.col("lower_bollinger"),
+        "macd_above": F.col("macd") > F.col("signal_line"),
+        "macd_below": F.col("macd") < F.col("signal_line"),
+    }
+    signals = F.array_compact(F.array(*[F.when(when, name) for name, when in given.items()]))
+    return (rows.select("symbol", F.explode(signals).alias("signal"), "next_return", "usual_return")
+            .groupBy("symbol", "signal")
+            .agg(F.count("next_return").alias("days"),
+                 F.avg("next_return").alias("mean_next_return"),
+                 F.avg((F.col("next_return") > 0).cast("double")).alias("up_share"),
+                 F.max("usual_return").alias("usual_return")))

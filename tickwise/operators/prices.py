@@ -10,8 +10,6 @@ task.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +24,6 @@ BAR_COLUMNS = ("symbol", "date") + PRICE_FIELDS
 MODEL_START = "2010-01-01"
 MODEL_END = "2024-01-09"
 
-# Upper bound on calendar dates turned into a literal array (about 270
-# years of trading days); a larger calendar is refused, not collected.
-MAX_CALENDAR_DATES = 100_000
-
 
 def by_symbol(order: str = "date") -> Window:
     return Window.partitionBy("symbol").orderBy(order)
@@ -85,16 +79,9 @@ def scan_prices(prices: DataFrame, symbols: list[str], start=MODEL_START, end=MO
     return df.select("symbol", "date", *[nan_to_null(f).alias(f) for f in FLOAT_FIELDS], "volume")
 
 
-def calendar_dates(df: DataFrame, max_dates: int = MAX_CALENDAR_DATES) -> list[_dt.date]:
-    """The distinct dates of ``df``, sorted.
-
-    The calendar is bounded by the date range (one entry per day at most),
-    and the bound is checked before the dates reach the driver.
-    """
-    rows = df.select("date").distinct().limit(max_dates + 1).collect()
-    if len(rows) > max_dates:
-        raise ValueError(f"calendar has more than {max_dates} dates; narrow the date range")
-    return sorted(r["date"] for r in rows if r["date"] is not None)
+def calendar_dates(df: DataFrame) -> DataFrame:
+    """One row with the distinct dates of ``df`` as an array: at most one entry per day of the range."""
+    return df.agg(F.collect_set("date").alias("dates"))
 
 
 def align_calendar(prices: DataFrame, fields=("close",), start=MODEL_START, end=MODEL_END,
@@ -109,7 +96,7 @@ def align_calendar(prices: DataFrame, fields=("close",), start=MODEL_START, end=
     every symbol.
     """
     in_range = prices.filter(in_date_range("date", start, end, end_inclusive))
-    dates = calendar_dates(in_range)
+    dates = calendar_dates(in_range).scalar()
     if symbols is not None:
         in_range = in_range.filter(F.col("symbol").isin(list(symbols)))
     values = in_range.select(
@@ -117,7 +104,7 @@ def align_calendar(prices: DataFrame, fields=("close",), start=MODEL_START, end=
         *[(nan_to_null(f) if f in FLOAT_FIELDS else F.col(f)).alias(f) for f in fields])
     typed_nulls = [F.lit(None).cast(values.schema[f].dataType).alias(f) for f in fields]
     grid = (in_range.select("symbol").distinct()
-            .select("symbol", F.explode(F.lit(dates).cast("array<date>")).alias("date"), *typed_nulls))
+            .select("symbol", F.explode(dates).alias("date"), *typed_nulls))
     return (values.unionByName(grid)
             .groupBy("symbol", "date")
             .agg(*[F.max(f).alias(f) for f in fields]))
@@ -176,7 +163,7 @@ def price_matrix(prices: DataFrame, symbols: list[str], field: str = "close") ->
 
 def panel_to_long(wide: DataFrame, symbols: list[str], value: str = "close") -> DataFrame:
     """Cells of a date-by-symbol matrix back into (symbol, date, value) rows; nulls dropped."""
-    long = wide.unpivot("date", list(symbols), "symbol", value)
+    long = wide.unpivot("date", [F.col(f"`{s}`") for s in symbols], "symbol", value)
     return long.filter(F.col(value).isNotNull()).select("symbol", "date", value)
 
 

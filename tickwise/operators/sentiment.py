@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import trim_blanks
 from tickwise.functions.lookup import build_lookup
 from tickwise.functions.sentiment import score_columns, score_with_lookups, tokens
 from tickwise.operators.news import drop_blank_titles, with_article_day, with_article_time
 from tickwise.operators.parallel import spread
+from tickwise.operators.prices import by_symbol
 
 # Largest lexicon (or modifier list) inlined as a literal map.
 MAX_INLINE_ENTRIES = 200_000
@@ -71,8 +73,8 @@ def ten_thousandths(score: str) -> Column:
 
 
 def daily_sentiment(scored: DataFrame, date_col: str = "date", score_col: str = "score",
-                    counts: bool = False) -> DataFrame:
-    """Unweighted mean score per calendar day; undated rows count nowhere.
+                    counts: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted mean score per calendar day, and per ``by``; undated rows count nowhere.
 
     The mean is planned as a partial (map-side) sum and count, so a day with
     a burst of headlines is combined before the shuffle.
@@ -80,7 +82,35 @@ def daily_sentiment(scored: DataFrame, date_col: str = "date", score_col: str =
     aggs = [(F.sum(ten_thousandths(score_col)) / (F.count(score_col) * 10_000)).alias("sentiment_score_mean_day")]
     if counts:
         aggs.append(F.count(F.lit(1)).alias("headlines"))
-    return scored.filter(F.col(date_col).isNotNull()).groupBy(date_col).agg(*aggs)
+    return scored.filter(F.col(date_col).isNotNull()).groupBy(*by, date_col).agg(*aggs)
+
+
+def sentiment_by_symbol(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Mean score per tagged symbol and day. Tags count without outer white space, in upper case."""
+    tag = F.upper(trim_blanks("symbol"))
+    tagged = drop_blank_titles(news).withColumn("symbol", tag).filter("symbol <> ''")
+    timed = with_article_day(with_article_time(tagged)).filter("date is not null")
+    return daily_sentiment(score_headlines(timed, lexicon, modifiers), by=("symbol",))
+
+
+def price_impact(daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """How a symbol's sentiment moves with its return on the same and on the next trading day.
+
+    Correlations are null with fewer than two days or when either side is constant.
+    """
+    close = F.col("close")
+    moves = bars.select(
+        "symbol", "date",
+        (F.try_divide(close, F.lag(close).over(by_symbol())) - 1).alias("same_day"),
+        (F.try_divide(F.lead(close).over(by_symbol()), close) - 1).alias("next_day"))
+
+    def correlation(move: str) -> Column:
+        mood = F.when(F.col(move).isNotNull(), F.col("sentiment_score_mean_day"))
+        varied = (F.min(mood) < F.max(mood)) & (F.min(move) < F.max(move))
+        return F.when(varied, F.corr(mood, move)).alias(f"{move}_corr")
+
+    return daily.join(moves, ["symbol", "date"]).groupBy("symbol").agg(
+        F.count("date").alias("news_days"), correlation("same_day"), correlation("next_day"))
 
 
 def scored_headlines(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:

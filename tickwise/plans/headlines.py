@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tickwise.operators import news as nw
 from tickwise.operators import prices as px
 from tickwise.operators.sentiment import daily_sentiment as _daily_mean
+from tickwise.operators.sentiment import price_impact
 from tickwise.operators.sentiment import score_headlines as _score
+from tickwise.operators.sentiment import sentiment_by_symbol as _by_symbol
 from tickwise.session import scratch_path
 from tickwise.sources.daily_file import scan_daily_sentiment as _scan_daily
 from tickwise.sources.daily_file import write_daily_sentiment as _write_daily
-from tickwise.sources.tables import read_lexicon, read_modifiers, read_news
+from tickwise.sources.tables import read_lexicon, read_modifiers, read_news, read_prices
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +88,17 @@ def daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return _daily_mean(scored)
 
 
+def sentiment_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean headline score per tagged symbol and UTC day."""
+    return _by_symbol(read_news(spark, folder).select(*HEADLINE_COLUMNS, "symbol"),
+                      read_lexicon(spark, folder), read_modifiers(spark, folder))
+
+
+def sentiment_price_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how the mood of its own news moves with its same-day and next-day return."""
+    return price_impact(sentiment_by_symbol(spark, folder), px.complete_bars(read_prices(spark, folder)))
+
+
 @dataclass
 class DailySentimentRun:
     """What the headline pipeline produces: the daily table, where it was

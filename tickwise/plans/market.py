@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.functions.columns import in_date_range
 from tickwise.operators import indicators as ind
 from tickwise.operators import prices as px
-from tickwise.session import scratch_path
+from tickwise.session import checkpoint, scratch_path
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
 
 log = logging.getLogger(__name__)
@@ -103,28 +104,34 @@ def technical_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Aligned, filled closes with returns, bands, RSI and MACD; warm-up kept.
 
     The per-symbol count of missing closes before and after the fill is
-    written as a table (one row per symbol) beside the checkpoints.
+    written as a table (one row per symbol) beside the checkpoints. The filled
+    closes are computed once for both.
     """
-    prices = read_prices(spark, folder)
+    filled = checkpoint(px.forward_fill_closes(read_prices(spark, folder)))
     report = scratch_path(spark, "close-fill-report")
-    ind.missing_close_report(prices).write.mode("overwrite").parquet(report)
+    ind.missing_close_report(filled).write.parquet(report)
     log.info("missing closes before and after the fill: %s", report)
-    return ind.technical_analysis(prices)
+    return ind.technical_analysis(filled)
 
 
 def close_fill_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing closes per symbol on the aligned calendar, before and after the forward fill."""
-    return ind.missing_close_report(read_prices(spark, folder))
+    return ind.missing_close_report(px.forward_fill_closes(read_prices(spark, folder)))
 
 
 def indicator_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Overbought/oversold, band and MACD labels per symbol-day."""
-    return ind.indicator_signals(ind.technical_analysis(read_prices(spark, folder)))
+    return ind.indicator_signals(ind.technical_analysis(px.forward_fill_closes(read_prices(spark, folder))))
 
 
 def signal_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days with an RSI extreme or a close outside the bands."""
-    return ind.signal_days(ind.indicator_signals(ind.technical_analysis(read_prices(spark, folder))))
+    return ind.signal_days(indicator_signals(spark, folder))
+
+
+def signal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and signal, the return to the next bar: is the signal worth acting on?"""
+    return ind.signal_outcomes(read_prices(spark, folder))
 
 
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,15 +166,11 @@ def return_matrix(spark: SparkSession, folder: str) -> DataFrame:
     Only the listed symbols are aligned and filled; the rows are the full
     technical calendar, so a listed symbol without bars is a column of nulls.
     """
-    from pyspark.sql import functions as F
-
     symbols = _model_symbols(spark, folder)
     prices = read_prices(spark, folder)
-    dates = px.calendar_dates(prices.filter(
-        in_date_range("date", px.MODEL_START, px.MODEL_END, False)))
+    calendar = prices.filter(in_date_range("date", px.MODEL_START, px.MODEL_END, False)).select("date").distinct()
     filled = px.forward_fill_closes(prices, symbols=symbols)
     returns = px.daily_returns(filled)
     wide = returns.groupBy("date").pivot("symbol", symbols).agg(F.first("daily_return"))
-    calendar = spark.range(1).select(F.explode(F.lit(dates).cast("array<date>")).alias("date"))
     out = calendar.join(wide, "date", "left")
     return out.select("date", *[F.col(f"`{s}`").cast("double").alias(s) for s in symbols])

@@ -1,7 +1,7 @@
 """Model preparation and evaluation jobs over the price and headline tables.
 
 All jobs share one plan: indicators over complete bars of the modelling
-period, the broadcast join with the (capped) daily sentiment series, the
+period, the broadcast join with the daily sentiment series, the
 chronological split, scaling on training rows and the symbol flags. The
 evaluation jobs use the previous-close forecast, which needs no training,
 so their results are exact; the trained network uses the same operators.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import evaluation as ev
@@ -47,6 +47,10 @@ def prepare(spark: SparkSession, folder: str, daily: DataFrame | None = None) ->
     return Prepared(symbols, indicators, joined, frame)
 
 
+def _flags(p: Prepared) -> list[Column]:
+    return [F.col(f"`{s}`") for s in p.symbols]
+
+
 def _windows(p: Prepared) -> DataFrame:
     row = ft.feature_array(SCALED, p.symbols)
     return ft.add_windows(p.frame, row, target="close_scaled").filter(F.col("x").isNotNull())
@@ -81,19 +85,23 @@ def minmax_transform(spark: SparkSession, folder: str) -> DataFrame:
         "symbol", "date", "split", *[F.col(f"{f}_scaled").alias(f) for f in ft.SCALED_FEATURES])
 
 
+def _unscaled_baseline(p: Prepared) -> DataFrame:
+    """All rows; ``prediction`` is the scaled previous close turned back into a price."""
+    pred = ev.previous_close_forecast(p.frame, "close_scaled", "p_scaled")
+    return pred.withColumn(
+        "prediction", ft.unscale_value(F.col("p_scaled"), F.col("close__min"), F.col("close__max")))
+
+
 def minmax_inverse(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled previous-close predictions turned back into prices."""
-    frame = prepare(spark, folder).frame
-    pred = ev.previous_close_forecast(frame, "close_scaled", "p_scaled")
-    out = pred.filter(F.col("p_scaled").isNotNull()).withColumn(
-        "prediction", ft.unscale_value(F.col("p_scaled"), F.col("close__min"), F.col("close__max")))
-    return out.select("symbol", "date", "prediction")
+    rows = _unscaled_baseline(prepare(spark, folder))
+    return rows.filter("prediction is not null").select("symbol", "date", "prediction")
 
 
 def one_hot_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """One 0/1 column per forecast symbol and the symbol's list index."""
     p = prepare(spark, folder)
-    return ft.one_hot_symbol(p.joined, p.symbols).select("symbol", "date", *p.symbols, "symbol_index")
+    return ft.one_hot_symbol(p.joined, p.symbols).select("symbol", "date", *_flags(p), "symbol_index")
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +113,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_features_frame(p: Prepared) -> DataFrame:
     return p.frame.select("symbol", "date", "split",
-                          *[F.col(f"{f}_scaled").alias(f) for f in ft.SCALED_FEATURES], *p.symbols)
+                          *[F.col(f"{f}_scaled").alias(f) for f in ft.SCALED_FEATURES], *_flags(p))
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +157,9 @@ def _baseline(p: Prepared) -> DataFrame:
 
 
 def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Test rows with previous-close predictions matched by symbol and date."""
-    p = prepare(spark, folder)
-    preds = minmax_inverse(spark, folder)
-    test = p.frame.filter(F.col("split") == "test")
-    return ev.attach_predictions(test, preds)
+    """Test rows with the previous-close prediction of their symbol and date."""
+    rows = _unscaled_baseline(prepare(spark, folder))
+    return rows.filter("split = 'test'").select("symbol", "date", "close", "prediction")
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,10 +194,7 @@ def forecast_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics, grade and test-period sentiment of the previous-close forecast."""
-    p = prepare(spark, folder)
-    base = _baseline(p)
-    metrics = ev.regression_metrics(base.filter(F.col("split") == "test"))
-    return ev.graded_report(metrics, ev.holdout_sentiment_stats(p.frame))
+    return ev.graded_report(_baseline(prepare(spark, folder)).filter("split = 'test'"))
 
 
 def preparation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (the cluster's shared storage).
-    Only when the setting is absent, as in a local session, a fresh folder
-    is created and registered so that later calls agree.
+    Only a local session may leave it unset: a fresh folder is then created
+    and registered so that later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tickwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.indicators import indicator_signals, technical_analysis
+from tickwise.operators.prices import forward_fill_closes
 from tickwise.session import is_local_path, local_path
 from tickwise.sources.tables import PRICES_SCHEMA
 
@@ -36,7 +37,7 @@ def start(spark: SparkSession, source: str, state_dir: str, available_now: bool
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/bars/batch_id={batch_id}")
         store = batch.sparkSession.read.schema(PRICES_SCHEMA).parquet(f"{root}/bars")
-        signals = indicator_signals(technical_analysis(store.select(*PRICES_SCHEMA.fieldNames())))
+        signals = indicator_signals(technical_analysis(forward_fill_closes(store)))
         signals.write.mode("overwrite").parquet(f"{root}/signals/batch_id={batch_id}")
 
     writer = (bars.writeStream.foreachBatch(write_batch)
