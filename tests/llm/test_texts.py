@@ -47,6 +47,15 @@ def test_every_token_encodes_to_itself():
     assert vocabulary.encode_words(words) == [[vocabulary.ids[word]] for word in words]
 
 
+def test_both_ways_of_merging_agree():
+    vocabulary = bpe.BytePairVocabulary.load(bpe.default_tokenizer())
+    rng = random.Random(3)
+    for letters in ("a", "ab", " the", "einrstund", "".join(map(chr, range(33, 300)))):
+        word = "".join(rng.choices(letters, k=rng.randrange(1, 200))).encode()
+        ids = [vocabulary.letters[b] for b in word]
+        assert vocabulary.merge_short([*ids]) == vocabulary.merge_long([*ids])
+
+
 def plain_matches(text, items, width=10):
     def words(value):
         return decontamination.words_of((value or "").encode())

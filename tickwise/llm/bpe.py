@@ -17,6 +17,7 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -29,7 +30,9 @@ from tickwise.llm import tables
 
 NEVER = np.int64(1 << 62)
 # Encoded words a task remembers. It bounds memory and does not change results.
-MEMO_WORDS = 200_000
+MEMO_WORDS = 400_000
+# Words of up to so many bytes are merged with plain lists, longer ones with a queue.
+SHORT = 48
 # Characters with the White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -94,21 +97,24 @@ class BytePairVocabulary:
         self.made_by = np.full(size, -1, np.int64)
         self.first = np.zeros(size, np.int64)
         self.second = np.zeros(size, np.int64)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}
+        self.made: list[int] = []
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             a, b, made = model["vocab"][left], model["vocab"][right], model["vocab"][left + right]
-            self.merges[a, b] = (rank, made)
+            self.merges[a, b] = rank
+            self.made.append(made)
             if self.made_by[made] < 0:
                 self.made_by[made], self.first[made], self.second[made] = rank, a, b
         pairs = np.array([a * size + b for a, b in self.merges] or [0], np.int64)
-        ranks = np.array([rank for rank, _ in self.merges.values()] or [NEVER], np.int64)
+        ranks = np.array([*self.merges.values()] or [NEVER], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], ranks[order]
-        # The longest token that begins with the same two bytes bounds the greedy match.
+        self.letters = [self.ids.get(bytes([b]), 0) for b in range(256)]
+        # The longest token that begins with the same four bytes bounds the greedy match.
         self.reach: dict[bytes, int] = {}
         for token in self.ids:
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
+            self.reach[token[:4]] = max(self.reach.get(token[:4], 1), len(token))
 
     @classmethod
     def load(cls, path: str) -> BytePairVocabulary:
@@ -119,7 +125,7 @@ class BytePairVocabulary:
         """Greedy longest match from the left."""
         out, at, ids, reach = [], 0, self.ids, self.reach
         while at < len(word):
-            end = min(len(word), at + reach.get(word[at:at + 2], 1))
+            end = min(len(word), at + reach.get(word[at:at + 4], 3))
             while (found := ids.get(word[at:end])) is None:
                 end -= 1
             out.append(found)
@@ -155,25 +161,42 @@ class BytePairVocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: apply the earliest merge, leftmost first, until none is left."""
-        ids = [self.ids[word[i:i + 1]] for i in range(len(word))]
+        ids = [self.letters[b] for b in word]
+        return self.merge_short(ids) if len(ids) <= SHORT else self.merge_long(ids)
+
+    def merge_short(self, ids: list[int]) -> list[int]:
+        find, never = self.merges.get, len(self.made)
+        ranks = [find(pair, never) for pair in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            i = ranks.index(rank)
+            ids[i] = self.made[rank]
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), never)
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), never)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """The same in time n log n: the queue holds possible merges, some of them outdated."""
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
-        merges = self.merges
-        queue = [(*m, i) for i in range(len(ids) - 1) if (m := merges.get((ids[i], ids[i + 1])))]
+        find = self.merges.get
+        queue = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := find(pair)) is not None]
         heapq.heapify(queue)
         while queue:
-            rank, made, i = heapq.heappop(queue)
+            rank, i = heapq.heappop(queue)
             j = after[i]
-            if ids[i] < 0 or j >= len(ids) or merges.get((ids[i], ids[j])) != (rank, made):
+            if ids[i] < 0 or j >= len(ids) or find((ids[i], ids[j])) != rank:
                 continue
-            ids[i], ids[j] = made, -1
+            ids[i], ids[j] = self.made[rank], -1
             after[i] = after[j]
             if after[j] < len(ids):
                 before[after[j]] = i
-                if m := merges.get((made, ids[after[j]])):
-                    heapq.heappush(queue, (*m, i))
-            if before[i] >= 0 and (m := merges.get((ids[before[i]], made))):
-                heapq.heappush(queue, (*m, before[i]))
+                if (rank := find((ids[i], ids[after[j]]))) is not None:
+                    heapq.heappush(queue, (rank, i))
+            if before[i] >= 0 and (rank := find((ids[before[i]], ids[i]))) is not None:
+                heapq.heappush(queue, (rank, before[i]))
         return [i for i in ids if i >= 0]
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
@@ -223,6 +246,17 @@ def encode_new_words(vocabulary: BytePairVocabulary, memo: dict, words: Iterable
     memo.update(zip(plain, map(keep, vocabulary.encode_words([w.encode() for w in plain]))))
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit numbers, which take little memory and are quick to join."""
+    return array("i", ids).tobytes()
+
+
+def list_array(rows: list[bytes]) -> pa.Array:
+    """A column of lists from packed ids."""
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def texts_in_blocks(batch: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of a batch, in lists of about so many characters; null becomes empty."""
     block, size = [], 0
@@ -250,25 +284,30 @@ def encoder(spark: SparkSession, path: str):
         split, memo = Splitter(vocabulary), {}
         for texts in chain.from_iterable(map(texts_in_blocks, batches)):
             words = [split(text) for text in texts]
-            encode_new_words(vocabulary, memo, set(chain.from_iterable(words)))
-            ids = [list(chain.from_iterable(map(memo.__getitem__, own))) for own in words]
-            yield pa.array(ids, pa.list_(pa.int32()))
+            encode_new_words(vocabulary, memo, set(chain.from_iterable(words)), keep=packed)
+            yield list_array([b"".join(map(memo.__getitem__, own)) for own in words])
 
     return encode
 
 
+def decode_ids(tokens: list[bytes], ids: pa.Array) -> str:
+    numbers = ids.fill_null(-1).to_numpy()
+    places = np.where((numbers >= 0) & (numbers < len(tokens)), numbers, len(tokens) - 1)
+    return b"".join(map(tokens.__getitem__, places.tolist())).decode("utf-8", "replace")
+
+
 def decoder(spark: SparkSession, path: str):
     """A function from a column of token ids to its text; ids outside the vocabulary give nothing."""
     shared = spark.sparkContext.broadcast(BytePairVocabulary.load(path).tokens)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared.value
-        known = dict(enumerate(tokens))
+        # Ids outside the vocabulary, and null ids, are led to the empty last place.
+        tokens = [*shared.value, b""]
         for batch in batches:
             for start in range(0, len(batch), 500):
-                yield pa.array([b"".join([known.get(i, b"") for i in ids.as_py()]).decode("utf-8", "replace")
-                                if ids.is_valid else None for ids in batch[start:start + 500]], pa.string())
+                yield pa.array([decode_ids(tokens, ids.values) if ids.is_valid else None
+                                for ids in batch[start:start + 500]], pa.string())
 
     return decode
 
