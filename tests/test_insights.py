@@ -14,7 +14,7 @@ from tickwise.forecast.training import TrainConfig
 from tickwise.operators import prices as px
 from tickwise.plans import forecasting, headlines, market, preparation
 
-SMALL = TrainConfig(units=(4, 3), dense=3, epochs=1, shards=2)
+SMALL = TrainConfig(units=(4, 3), dense=3, epochs=1)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
