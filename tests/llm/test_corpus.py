@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 
 from tickwise.llm import neighbours, quality, repeats, shards, simhash, toxicity
 
@@ -97,6 +98,25 @@ def test_scores_hold_on_documents_that_training_did_not_see(spark, sf_dir, repor
     assert sum(r.predicted == r[label] for r in held) >= fold * len(held) > 0
 
 
+def test_every_word_is_compressed_thoroughly():
+    rng = random.Random(0)
+    # Made-up words from random syllables.
+    parts = [c + v for c in "bdfgklmnprst" for v in "aeiou"]
+    words = ["".join(rng.choices(parts, k=rng.randrange(2, 6))) for _ in range(6000)]
+    shared, toxic, ordinary = (toxicity.framed(words[at:at + 700]) for at in (0, 700, 1400))
+    pair = toxicity.DictionaryPair(shared, toxic, ordinary)
+    pair.open()
+    options = zstandard.ZstdCompressionParameters.from_level(
+        19, source_size=100, dict_size=len(shared) + toxicity.OWN_BYTES, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=0, write_checksum=0, write_dict_id=0)
+    own, other = (zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
+        part + shared, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for part in (toxic, ordinary))
+    for word in words[2100:]:
+        window = shared[-60:] + toxicity.framed([word])
+        saved = len(other.compress(window)) - len(own.compress(window))
+        assert pair.advantage(word) == min(max(saved, 0), toxicity.MOST)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))

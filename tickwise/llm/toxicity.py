@@ -36,8 +36,8 @@ SHARED_BYTES = OWN_BYTES = 8000
 MEMO_WORDS = 300_000
 # Largest difference in bytes that is told apart.
 MOST = 8
-# Levels of compression.
-QUICK, THOROUGH = 13, 19
+# Level of compression. Lower ones miss the advantage of some words.
+LEVEL = 19
 
 
 def framed(words) -> bytes:
@@ -51,33 +51,22 @@ class DictionaryPair:
         self.parts = shared, toxic, ordinary
 
     def open(self) -> None:
-        shared = self.parts[0]
+        shared, toxic, ordinary = self.parts
         # The last words of the dictionary also precede each word. The block is then long
         # enough to be compressed, and its cost beyond them is the same for both.
         self.carrier = shared[-60:]
-        self.quick, self.thorough = self.compressors(QUICK), self.compressors(THOROUGH)
-
-    def compressors(self, level: int) -> list:
-        """Compression with the toxic and with the ordinary dictionary."""
-        shared, *own = self.parts
         options = zstandard.ZstdCompressionParameters.from_level(
-            level, source_size=100, dict_size=len(shared) + OWN_BYTES, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            LEVEL, source_size=100, dict_size=len(shared) + OWN_BYTES, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             write_content_size=0, write_checksum=0, write_dict_id=0)
-        return [zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
-            part + shared, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for part in own]
+        self.toxic, self.ordinary = (
+            zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
+                own + shared, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
+            for own in (toxic, ordinary))
 
     def advantage(self, word: str) -> int:
-        """Bytes that the toxic dictionary saves over the ordinary one, from 0 to ``MOST``.
-
-        Few words have any advantage, so only those that show one at the quick level are
-        compressed at the thorough one.
-        """
+        """Bytes that the toxic dictionary saves over the ordinary one, from 0 to ``MOST``."""
         window = self.carrier + framed([word])
-        for toxic, ordinary in (self.quick, self.thorough):
-            saved = len(ordinary(window)) - len(toxic(window))
-            if saved <= 0:
-                return 0
-        return min(saved, MOST)
+        return min(max(len(self.ordinary(window)) - len(self.toxic(window)), 0), MOST)
 
 
 def beginnings(word: str) -> list[str]:
