@@ -101,3 +101,31 @@ def test_personal_data_is_redacted(spark):
     found = pii.find_personal_data(frame(spark, texts))
     clean = {r.doc_id: r.clean for r in found.withColumn("clean", pii.redact(found.text, found.spans)).collect()}
     assert clean == {0: None, 1: "", 2: "mail [EMAIL] or [PHONE] now", 3: "card [CARD], host [IP]", 4: texts[4]}
+
+
+def test_loosely_written_personal_data_is_redacted_however_common(spark):
+    rng = random.Random(4)
+
+    def digits(count):
+        return "".join(rng.choices("0123456789", k=count))
+
+    def card():
+        first = digits(15)
+        return next(first + last for last in "0123456789" if pii.luhn(first + last))
+
+    # All made up: a few values in the usual form, twice as many in loose ones, and other numbers.
+    usual = [text for i in range(150) for text in (
+        f"call +1 ({digits(3)}) 555-{digits(4)} now", f"write to user{i}@mail{i % 7}.example.com today",
+        f"paid with {card()} then")]
+    loose = [text for i in range(300) for text in (
+        f"call ({digits(3)}) 555-{digits(4)} now", f"write to user{i}(at)mail{i % 7}.example.org today",
+        "paid with " + ".".join(re.findall("....", card())) + " then")]
+    other = [text for i in range(300) for text in (
+        f"on 20{digits(2)}-0{i % 9 + 1}-1{i % 10} we met", f"order {digits(9)} left", f"key a{digits(8)}f{digits(9)}c")]
+    found = pii.find_personal_data(frame(spark, usual + loose + other))
+    rows = found.withColumn("clean", pii.redact(found.text, found.spans)).orderBy("doc_id").collect()
+    clean = [row.clean for row in rows]
+    want = ["call [PHONE] now", "write to [EMAIL] today", "paid with [CARD] then"]
+    right = [a == b for a, b in zip(clean[450:1350], want * 300)]
+    assert all(sum(right[kind::3]) >= 285 for kind in range(3))
+    assert sum(a != b for a, b in zip(clean[1350:], other)) <= 9

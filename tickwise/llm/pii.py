@@ -2,9 +2,12 @@
 
 Strict rules find the data that is written in the usual way. Looser generators propose further
 spans, which may overlap. Boosted trees judge each proposal by its format and its surroundings.
-They learn from the corpus itself: proposals that cover the same data as a strict match are
-positive, all others negative. A proposal is accepted above a threshold that keeps nearly all
-accepted ones of a held-out part right, and only where no strict match is.
+They learn from the corpus itself. Positive are strict matches that are rewritten in a loose form
+where they stand: phone numbers without a plus sign, cards with other separators, addresses with
+"(at)". Negative are the other proposals, except those that look like a rewritten match, as they
+may be data. A proposal is accepted above a threshold that keeps nearly all accepted ones of a
+held-out part right, and only where no strict match is. IP addresses have no loose form, because
+with other separators they look like any four numbers.
 
 Spans count code points and end before ``stop``. Null and empty texts hold nothing.
 """
@@ -12,6 +15,7 @@ Spans count code points and end before ``stop``. Null and empty texts hold nothi
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -109,17 +113,60 @@ def overlaps(span: tuple[int, int, int], others: list[tuple[int, int, int]], sam
     return any(span[0] < o[2] and o[0] < span[2] and (not same_kind or span[1] == o[1]) for o in others)
 
 
+def loose_form(kind: int, value: str) -> str | None:
+    """A strict match in one of the forms that the strict rules miss; the value decides which."""
+    turn = zlib.crc32(value.encode())
+    if KINDS[kind] == "email":
+        local, domain = value.split("@")
+        return local + ("(at)", "[at]")[turn % 2] + (domain, domain.replace(".", "(dot)"))[turn // 2 % 2]
+    if KINDS[kind] == "card":
+        return (".", "_", "  ")[turn % 3].join(re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", value)))
+    if KINDS[kind] == "phone":
+        groups = re.findall("[0-9]+", value)
+        if turn % 2 and len(groups) > 2:  # without the country code
+            groups, value = groups[1:], value[value.index(groups[0]) + len(groups[0]):].lstrip(" .-)")
+        return (value.lstrip("+"), *(mark.join(groups) for mark in "-. "))[turn // 2 % 4]
+    return None
+
+
+def shape(text: str, span: tuple[int, int, int]) -> str:
+    """What a proposal looks like; empty if its format doesn't tell it from other numbers and words."""
+    start, kind, stop = span
+    inner = text[start:stop]
+    if KINDS[kind] == "email":
+        return "email" if "@" not in inner else ""
+    groups = re.findall("[0-9]+", inner)
+    part = text[max(start - 1, 0):start].isalnum() or text[stop:stop + 1].isalnum()
+    if part or len(groups) < 2 or KINDS[kind] == "card" and not luhn("".join(groups)):
+        return ""
+    return " ".join([KINDS[kind], *(str(len(group)) for group in groups)])
+
+
+def examples(text: str) -> Iterator[tuple[list[float], int, str]]:
+    """Features, label and shape of the proposals in a text and in its rewritten matches."""
+    strict = strict_spans(text)
+    for span in proposals(text):
+        if not overlaps(span, strict, same_kind=True):
+            yield features(text, span), 0, "" if overlaps(span, strict, same_kind=False) else shape(text, span)
+    for start, kind, stop in strict:
+        loose = loose_form(kind, text[start:stop])
+        if loose:
+            before = text[max(start - 100, 0):start]
+            around = before + loose + text[stop:stop + 100]
+            own = [(len(before), kind, len(before) + len(loose))]
+            for span in proposals(around):
+                if overlaps(span, own, same_kind=False):
+                    right = span[1] == kind
+                    yield features(around, span), int(right), shape(around, span) if right else ""
+
+
 def training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, labels = [], []
-        for value in batch.column(0):
-            text = value.as_py() or ""
-            strict = strict_spans(text)
-            for span in proposals(text):
-                rows.append(features(text, span))
-                labels.append(int(overlaps(span, strict, same_kind=True)))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.int32())],
-                                         ["features", "label"])
+        found = [row for value in batch.column(0) for row in examples(value.as_py() or "")]
+        columns = zip(*found) if found else [[]] * 3
+        types = (pa.list_(pa.float64()), pa.int32(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         ["features", "label", "shape"])
 
 
 class Judge:
@@ -152,7 +199,9 @@ def fit(docs: DataFrame, text: str = "text", limit: int = SAMPLE) -> Judge | Non
     likely = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     picked = likely.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(limit)
     sample = likely.withColumn("hash", F.xxhash64("text")).join(F.broadcast(picked), "hash").select("text")
-    rows = sample.mapInArrow(training_rows, "features array<double>, label int").toPandas()
+    rows = sample.mapInArrow(training_rows, "features array<double>, label int, shape string").toPandas()
+    like_data = rows["shape"].isin(set(rows["shape"][rows["label"] == 1]) - {""})
+    rows = rows[(rows["label"] == 1) | ~like_data]
     if rows["label"].nunique() < 2:
         return None
     return Judge(np.stack(rows["features"]), rows["label"].to_numpy())
