@@ -129,3 +129,10 @@ def test_loosely_written_personal_data_is_redacted_however_common(spark):
     right = [a == b for a, b in zip(clean[450:1350], want * 300)]
     assert all(sum(right[kind::3]) >= 285 for kind in range(3))
     assert sum(a != b for a, b in zip(clean[1350:], other)) <= 9
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(pii, "Judge", lambda rows, labels: len(rows))
+    # Made-up contact lines.
+    texts = ["mail me@example.com or +1 (555) 010-0199", "order 123456789 left"]
+    assert pii.fit(frame(spark, texts + texts[:1] * 200)) == pii.fit(frame(spark, texts)) > 0

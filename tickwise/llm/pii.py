@@ -195,10 +195,11 @@ class Judge:
 
 
 def fit(docs: DataFrame, text: str = "text", limit: int = SAMPLE) -> Judge | None:
-    """Learns from at most ``limit`` documents; None if they hold no examples of both sorts."""
+    """Learns from at most ``limit`` different texts; None if they hold no examples of both sorts."""
     likely = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     picked = likely.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(limit)
-    sample = likely.withColumn("hash", F.xxhash64("text")).join(F.broadcast(picked), "hash").select("text")
+    copies = likely.withColumn("hash", F.xxhash64("text")).join(F.broadcast(picked), "hash")
+    sample = copies.dropDuplicates(["hash"]).select("text")
     rows = sample.mapInArrow(training_rows, "features array<double>, label int, shape string").toPandas()
     like_data = rows["shape"].isin(set(rows["shape"][rows["label"] == 1]) - {""})
     rows = rows[(rows["label"] == 1) | ~like_data]
