@@ -73,6 +73,15 @@ def test_repeats_match_a_plain_search(spark, monkeypatch, piece):
     assert all(len((r.text or "").encode()) - len(r.kept) == r.n_removed for r in cut)
 
 
+def test_rows_with_the_same_id_keep_one_copy_of_a_passage(spark):
+    rng = random.Random(5)
+    one, two = ("".join(rng.choices("abcdef ", k=400)) for _ in range(2))
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, one + two), (3, None)]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in cut)
+    assert kept == [(0, ""), (0, two), (1, ""), (1, one), (2, ""), (3, "")]
+
+
 def test_neighbours_reach_most_of_an_exact_search(spark):
     vectors = np.random.default_rng(0).normal(size=(1500, 24))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [

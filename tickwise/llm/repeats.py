@@ -13,7 +13,9 @@ common length of any two, so a comparison takes logarithmic time, and the common
 neighbours are verified byte by byte. Two strings are equal if they lie in the same run of the
 forward order and in the same run of the backward order.
 
-Ids must be unique. Null and empty texts have nothing to remove.
+Rows with the same id, or without one, are documents of their own: they follow each other in the
+order of a hash of their texts, and rows without an id come first. Null and empty texts have
+nothing to remove.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import tables
+from tickwise.session import checkpoint
 
 LENGTH = 100
 ANCHOR = 24
@@ -329,12 +332,25 @@ def cut_text(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text``, ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``.
+    """``doc_id``, ``text``, ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``."""
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    uses = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if uses.filter("n > 1 or doc_id is null").isEmpty():
+        return remove_from_unique(texts)
+    # The keys are written, as they could differ if they were computed again.
+    keyed = checkpoint(texts.orderBy("doc_id", F.xxhash64("text"))
+                       .withColumn("row", F.monotonically_increasing_id()))
+    cut = remove_from_unique(keyed.select(F.col("row").alias("doc_id"), "text"))
+    return (cut.withColumnRenamed("doc_id", "row").join(keyed.select("row", "doc_id"), "row")
+            .select("doc_id", "text", "kept", "n_removed", "n_spans"))
+
+
+def remove_from_unique(texts: DataFrame) -> DataFrame:
+    """``remove_repeats`` for ``doc_id`` and ``text`` with unique ids.
 
     The texts are joined with what is known of them twice. Both joins have the same inputs, so
     that Spark shuffles the texts once and uses them again.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     marks = mark_segments(texts.mapInArrow(cut_segments, SEGMENTS))
     marked = texts.join(marks, "doc_id", "left")
     compared = F.exists("marks", lambda mark: mark["anchor"].isNotNull())
