@@ -21,9 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the first by id, file and place in the file.
+
+    Ids may repeat or be null. ``docs`` must be read from Parquet files, which give each row its place.
+    """
+    placed = docs.withColumn("_row", F.struct("doc_id", "_metadata.file_path", "_metadata.row_index"))
+    first = simhash.near_duplicates(placed, "_row").filter("doc_id = component_id")
+    return placed.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

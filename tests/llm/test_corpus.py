@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import zstandard
 
+import corpus_pipeline
 from tickwise.llm import neighbours, quality, repeats, shards, simhash, toxicity
 
 
@@ -48,6 +49,15 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark, tmp_path):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in ("red", "green", "blue")]
+    rows = [(None, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2])]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(path), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[2], None), (texts[1], 1), (texts[0], None)]
+
+
 def plain_repeats(rows):
     seen, kept = set(), {}
     for name, text in sorted(rows):
