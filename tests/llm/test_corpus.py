@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -117,6 +118,37 @@ def test_scores_hold_on_documents_that_training_did_not_see(spark, sf_dir, repor
     assert sum(r.predicted == r[label] for r in held) >= fold * len(held) > 0
 
 
+def test_quality_tokens_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["hello", "hello", "", "hello hello you you", "you", "", "you"]
+
+    def tokens(texts):
+        return [part.tolist() for found, lengths in quality.tokens_of([pa.array(texts)])
+                for part in np.split(found, np.cumsum(lengths)[:-1])]
+
+    assert tokens(texts) == [tokens([text])[0] for text in texts]
+    assert tokens(["hello hello"])[0][1] == quality.REPEATED
+
+
+def test_cleaning_stages_keep_the_documents_own_columns(spark, tmp_path):
+    # All made up, with columns that are called like those the operators add.
+    names = ["items", "spans", "n_words", "hit_words", "_score", "document", "place", "doc"]
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue")]
+    texts = [words[0], words[0], words[1] + " me@example.com", None, words[2]]
+    rows = [(i, text, *(f"{name} {i}" for name in names)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, words[2][:200])], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        path = str(tmp_path / f"stage{number}")
+        stage(spark, docs, str(tmp_path)).write.parquet(path)
+        docs = spark.read.parquet(path)
+    want = [rows[0], (2, words[1] + " [EMAIL]", *rows[2][2:]), rows[3]]
+    assert sorted(map(tuple, docs.collect())) == want
+
+
 def test_every_word_is_compressed_thoroughly():
     rng = random.Random(0)
     # Made-up words from random syllables.

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 
@@ -95,6 +98,49 @@ def test_strict_personal_data_matches_plain_patterns():
             m.span() for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+def plain_report(text):
+    """Counts and digest of the strict matches, by the plain patterns."""
+    def card(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return 14 <= len(digits) <= 19 and sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: card(re.sub("[^0-9]", "", m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    spans = [(m.start(), at, f"{kind}:{m.start()}:{m.end()}") for at, (kind, pattern, right) in enumerate(rules)
+             for m in re.finditer(pattern, text or "") if right(m[0])]
+    counts = [sum(at == kind for _, at, _ in spans) for kind in range(4)]
+    return *counts, sha256(",".join(span for *_, span in sorted(spans)).encode()).hexdigest()
+
+
+def test_report_equals_plain_patterns_for_all_kinds(spark, tmp_path):
+    rng = random.Random(6)
+    # Made-up contacts and numbers, whole and in parts.
+    parts = ["me@example.com", "10.0.0.255", "1.2.3.256", "4111 1111 1111 1111", "+1 (555) 010-0199", "+", " ", "-", "é",
+             "4111-1111-1111-1112", "0", "378282246310005", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(600)] + [None, "", "1.2.3.0004"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = pii.personal_data_report(spark, str(tmp_path)).collect()
+    assert {tuple(r)[:-1] for r in found} == {(i, *plain_report(text)) for i, text in enumerate(texts)}
+    assert sum(r.n_card for r in found) > 50 < sum(r.n_phone for r in found)
+
+
+def test_very_long_numbers_and_logs_are_searched_quickly():
+    assert [span[1] for span in pii.strict_spans(f"1.2.3.{'0' * 5000}4")] == [1]
+    assert pii.strict_spans(f"1.2.3.{'9' * 5000}") == []
+    # A made-up server log of 10 MB.
+    log = "".join(f"2024-01-0{i % 9 + 1} 10.0.{i % 256}.7 GET /item/{i} user{i}@example.com\n" for i in range(180_000))
+    started = time.monotonic()
+    assert sum(1 for _ in pii.examples(log[:len(log) // 10])) > 10_000
+    judge = pii.Judge.__new__(pii.Judge)
+    judge.trees, judge.threshold = SimpleNamespace(probability=lambda rows: rows[:, 0]), 0.5
+    strict = pii.strict_spans(log)
+    judge.accepted(log, strict)
+    assert len(strict) == 360_000 and time.monotonic() - started < 60
+
+
 def test_personal_data_is_redacted(spark):
     texts = [None, "", "mail me@example.com or +1 (555) 010-0199 now", "card 4111 1111 1111 1111, host 10.0.0.1",
              "card 4111 1111 1111 1112"]
@@ -132,7 +178,7 @@ def test_loosely_written_personal_data_is_redacted_however_common(spark):
 
 
 def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
-    monkeypatch.setattr(pii, "Judge", lambda rows, labels: len(rows))
+    monkeypatch.setattr(pii, "Judge", lambda rows, labels, held: len(rows))
     # Made-up contact lines.
-    texts = ["mail me@example.com or +1 (555) 010-0199", "order 123456789 left"]
+    texts = [text for i in range(9) for text in (f"mail me{i}@example.com or +1 (555) 010-019{i}", f"order 12345678{i} left")]
     assert pii.fit(frame(spark, texts + texts[:1] * 200)) == pii.fit(frame(spark, texts)) > 0

@@ -9,14 +9,17 @@ may be data. A proposal is accepted above a threshold that keeps nearly all acce
 held-out part right, and only where no strict match is. IP addresses have no loose form, because
 with other separators they look like any four numbers.
 
-Spans count code points and end before ``stop``. Null and empty texts hold nothing.
+Spans count code points and end before ``stop``. Null and empty texts hold nothing. Each row is
+judged on its own, repeated rows alike.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,11 @@ from tickwise.llm.boosting import BoostedTrees
 KINDS = ("email", "ip", "card", "phone")
 # Documents with digits or at signs that the trees learn from.
 SAMPLE = 3000
+# The most proposals in these documents that reach the driver.
+EXAMPLES = 200_000
+# Proposals of one text that are judged at once.
+BLOCK = 10_000
+EXAMPLE_TYPES = (pa.list_(pa.float64()), pa.int32(), pa.string(), pa.bool_())
 # The share of accepted proposals that must be right in the held-out part.
 PRECISION = 0.995
 
@@ -74,7 +82,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, stop) for start, stop in emails(text)] if "@" in text else []
     if DIGITS.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for match in CARD.finditer(text):
             digits = re.sub("[^0-9]", "", match[0])
             if 14 <= len(digits) <= 19 and luhn(digits):
@@ -109,8 +117,22 @@ def features(text: str, span: tuple[int, int, int]) -> list[float]:
         sum(c.isdigit() for c in before), sum(c.isdigit() for c in after), ":" in before[-3:])]
 
 
-def overlaps(span: tuple[int, int, int], others: list[tuple[int, int, int]], same_kind: bool) -> bool:
-    return any(span[0] < o[2] and o[0] < span[2] and (not same_kind or span[1] == o[1]) for o in others)
+class Cover:
+    """The parts of a text that some spans cover, in order and merged, so that a look-up is a bisection."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts: list[int] = []
+        self.stops: list[int] = []
+        for start, _, stop in sorted(spans):
+            if self.stops and start <= self.stops[-1]:
+                self.stops[-1] = max(self.stops[-1], stop)
+            else:
+                self.starts.append(start)
+                self.stops.append(stop)
+
+    def meets(self, span: tuple[int, int, int]) -> bool:
+        at = bisect_left(self.starts, span[2]) - 1
+        return at >= 0 and self.stops[at] > span[0]
 
 
 def loose_form(kind: int, value: str) -> str | None:
@@ -145,35 +167,42 @@ def shape(text: str, span: tuple[int, int, int]) -> str:
 def examples(text: str) -> Iterator[tuple[list[float], int, str]]:
     """Features, label and shape of the proposals in a text and in its rewritten matches."""
     strict = strict_spans(text)
+    covered = Cover(strict)
+    by_kind = [Cover([span for span in strict if span[1] == kind]) for kind in range(len(KINDS))]
     for span in proposals(text):
-        if not overlaps(span, strict, same_kind=True):
-            yield features(text, span), 0, "" if overlaps(span, strict, same_kind=False) else shape(text, span)
+        if not by_kind[span[1]].meets(span):
+            yield features(text, span), 0, "" if covered.meets(span) else shape(text, span)
     for start, kind, stop in strict:
         loose = loose_form(kind, text[start:stop])
         if loose:
             before = text[max(start - 100, 0):start]
             around = before + loose + text[stop:stop + 100]
-            own = [(len(before), kind, len(before) + len(loose))]
+            own = Cover([(len(before), kind, len(before) + len(loose))])
             for span in proposals(around):
-                if overlaps(span, own, same_kind=False):
+                if own.meets(span):
                     right = span[1] == kind
                     yield features(around, span), int(right), shape(around, span) if right else ""
 
 
 def training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [row for value in batch.column(0) for row in examples(value.as_py() or "")]
-        columns = zip(*found) if found else [[]] * 3
-        types = (pa.list_(pa.float64()), pa.int32(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["features", "label", "shape"])
+        for value in batch.column(0):
+            text = value.as_py() or ""
+            held = zlib.crc32(text.encode()) % 10 < 3
+            rows = ((*row, held) for row in examples(text))
+            while found := list(islice(rows, BLOCK)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*found), EXAMPLE_TYPES)],
+                    ["features", "label", "shape", "held"])
 
 
 class Judge:
-    """Boosted trees and the threshold above which a proposal is accepted."""
+    """Boosted trees and the threshold above which a proposal is accepted.
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray):
-        held = np.random.default_rng(0).random(len(labels)) < 0.3
+    The threshold comes from the texts that are ``held`` back from the trees.
+    """
+
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, held: np.ndarray):
         self.trees = BoostedTrees(rows[~held], labels[~held])
         chance = self.trees.probability(rows[held])
         order = np.argsort(-chance, kind="stable")
@@ -183,29 +212,34 @@ class Judge:
 
     def accepted(self, text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Proposals away from strict matches that pass; of those that overlap, the first."""
-        spans = [span for span in proposals(text) if not overlaps(span, strict, same_kind=False)]
-        if not spans:
-            return []
-        chance = self.trees.probability(np.array([features(text, span) for span in spans]))
+        covered = Cover(strict)
+        spans = [span for span in proposals(text) if not covered.meets(span)]
         taken: list[tuple[int, int, int]] = []
-        for span, p in zip(spans, chance):
-            if p >= self.threshold and (not taken or span[0] >= taken[-1][2]):
-                taken.append(span)
+        for start in range(0, len(spans), BLOCK):
+            block = spans[start:start + BLOCK]
+            chance = self.trees.probability(np.array([features(text, span) for span in block]))
+            for span, p in zip(block, chance):
+                if p >= self.threshold and (not taken or span[0] >= taken[-1][2]):
+                    taken.append(span)
         return taken
 
 
-def fit(docs: DataFrame, text: str = "text", limit: int = SAMPLE) -> Judge | None:
-    """Learns from at most ``limit`` different texts; None if they hold no examples of both sorts."""
+def fit(docs: DataFrame, text: str = "text", limit: int = SAMPLE, most: int = EXAMPLES) -> Judge | None:
+    """Learns from at most ``limit`` different texts and ``most`` of their proposals, chosen by hash.
+
+    None if there are no examples of both sorts.
+    """
     likely = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     picked = likely.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(limit)
     copies = likely.withColumn("hash", F.xxhash64("text")).join(F.broadcast(picked), "hash")
     sample = copies.dropDuplicates(["hash"]).select("text")
-    rows = sample.mapInArrow(training_rows, "features array<double>, label int, shape string").toPandas()
+    found = sample.mapInArrow(training_rows, "features array<double>, label int, shape string, held boolean")
+    rows = found.orderBy(F.xxhash64("features", "label"), "features", "label", "shape", "held").limit(most).toPandas()
     like_data = rows["shape"].isin(set(rows["shape"][rows["label"] == 1]) - {""})
     rows = rows[(rows["label"] == 1) | ~like_data]
-    if rows["label"].nunique() < 2:
+    if rows["label"][~rows["held"]].nunique() < 2:
         return None
-    return Judge(np.stack(rows["features"]), rows["label"].to_numpy())
+    return Judge(np.stack(rows["features"]), rows["label"].to_numpy(), rows["held"].to_numpy(bool))
 
 
 SPANS = "array<struct<kind: string, start: int, stop: int, strict: boolean>>"

@@ -49,7 +49,9 @@ def tokens_of(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndar
                 memo[word] = 1 + zlib.crc32(word.encode()) % (BUCKETS - 1)
             lengths = np.fromiter(map(len, words), np.int64, len(words))
             tokens = np.fromiter(map(memo.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
-            same = np.flatnonzero(tokens[1:] == tokens[:-1]) + 1
+            same = np.append(False, tokens[1:] == tokens[:-1])[:len(tokens)]
+            starts = np.cumsum(lengths) - lengths
+            same[starts[lengths > 0]] = False  # the first token of a text repeats nothing
             tokens[same] = REPEATED
             yield tokens, lengths
 
