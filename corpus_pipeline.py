@@ -1,7 +1,8 @@
 """Cleans a corpus for language-model training, stage by stage.
 
 Each stage reads the documents that the one before it kept, from a written table. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. While an operator adds columns of its own, the
+document's row waits in one column, so that its names can't clash with theirs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels, doesn't reject."""
     labels = tables.read(spark, folder, "labels")
     model = toxicity.fit(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labels)
-    return docs.withColumn("_score", model.score(F.col("text"))).filter("_score < 0.5").drop("_score")
+    return docs.filter(model.score(F.col("text")) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,22 +26,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Ids may repeat or be null. ``docs`` must be read from Parquet files, which give each row its place.
     """
-    placed = docs.withColumn("_row", F.struct("doc_id", "_metadata.file_path", "_metadata.row_index"))
-    first = simhash.near_duplicates(placed, "_row").filter("doc_id = component_id")
-    return placed.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    place = F.struct("doc_id", "_metadata.file_path", "_metadata.row_index")
+    placed = docs.select(place.alias("place"), "text", F.struct("*").alias("document"))
+    first = simhash.near_duplicates(placed, "place").filter("doc_id = component_id")
+    return placed.join(first.select(F.col("doc_id").alias("place")), "place", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontamination.find_items(docs, tables.read(spark, folder, "benchmark"))
-    return found.filter(F.size("hit_words") == 0).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    found = decontamination.find_items(rows, tables.read(spark, folder, "benchmark"))
+    return found.filter(F.size("hit_words") == 0).select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    found = pii.find_personal_data(docs)
-    clean = found.withColumn("text", pii.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with personal data replaced by its kind; ``n_chars``, if there, follows the text."""
+    found = pii.find_personal_data(docs.select("text", F.struct("*").alias("document")))
+    clean = found.select(pii.redact(F.col("text"), F.col("spans")).alias("text"), "document")
+    changed = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(changed.alias("document")).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
