@@ -122,7 +122,7 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
     # One computation feeds both outputs: the rows are checkpointed, then the
     # scaler table and the returned rows are read from the checkpoint.
     frame = checkpoint(p.frame)
-    ft.minmax_fit(frame).write.mode("overwrite").parquet(scratch_path(spark, "scaler"))
+    ft.minmax_fit(frame).write.parquet(scratch_path(spark, "scaler"))
     return build_features_frame(Prepared(p.symbols, p.indicators, p.joined, frame))
 
 

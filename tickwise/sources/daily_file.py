@@ -43,7 +43,7 @@ def plain_decimal(c: str | Column) -> Column:
     return F.when(text.rlike(_SCI), converted).otherwise(text)
 
 
-def write_daily_sentiment(daily: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> str:
+def write_daily_sentiment(daily: DataFrame, path: str, sep: str = ",", mode: str = "error") -> str:
     """Write the daily table as delimited text with a header and no index."""
     out = daily.select(F.date_format("date", "yyyy-MM-dd").alias("date"),
                        plain_decimal("sentiment_score_mean_day").alias("sentiment_score_mean_day"))
