@@ -26,8 +26,8 @@ def previous_close_forecast(prepared: DataFrame, value: str = "close", out: str
 
 
 def regression_metrics(paired: DataFrame, actual: str = "close", predicted: str = "prediction",
-                       also: dict[str, Column] | None = None) -> DataFrame:
-    """n, MAE, RMSE and R² per symbol over rows that have a prediction.
+                       also: dict[str, Column] | None = None, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """n, MAE, RMSE and R² per symbol (or other ``keys``) over rows that have a prediction.
 
     ``R² = 1 - SSE / SST``; it may be negative. With constant actuals it is
     1 for an exact fit and 0 otherwise; with fewer than two rows it is null.
@@ -36,7 +36,7 @@ def regression_metrics(paired: DataFrame, actual: str = "close", predicted: str
     """
     also = also or {}
     e = F.col(predicted) - F.col(actual)
-    stats = paired.groupBy("symbol").agg(
+    stats = paired.groupBy(*keys).agg(
         F.count(predicted).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),
@@ -47,7 +47,7 @@ def regression_metrics(paired: DataFrame, actual: str = "close", predicted: str
     r2 = (F.when(F.col("n") < 2, F.lit(None).cast("double"))
           .when(sst == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("sse") / sst))
-    return stats.select("symbol", "n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"), *also)
+    return stats.select(*keys, "n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"), *also)
 
 
 def sentiment_stats(col: str = "sentiment_score_mean_day") -> dict[str, Column]:

@@ -35,9 +35,11 @@ class Prepared:
     frame: DataFrame  # joined rows + row_idx, split, bounds, scaled features, flags
 
 
-def prepare(spark: SparkSession, folder: str, daily: DataFrame | None = None) -> Prepared:
+def prepare(spark: SparkSession, folder: str, daily: DataFrame | None = None,
+            prices: DataFrame | None = None) -> Prepared:
+    """All stages, over ``daily`` and ``prices`` or else the folder's own."""
     symbols = watchlist_symbols(read_watchlist(spark, folder), MODEL_LIST)
-    indicators = technical_indicators(read_prices(spark, folder))
+    indicators = technical_indicators(prices if prices is not None else read_prices(spark, folder))
     daily = daily if daily is not None else daily_sentiment_series(spark, folder)
     joined = ft.join_sentiment(indicators, daily)
     split = ft.chronological_split(joined)
