@@ -1,28 +1,117 @@
 """Per-symbol RSI, band and MACD signals kept current as daily bars arrive.
 
-A Structured Streaming job over a folder of price files. Every micro-batch
-appends its bars to a bar store (a folder per batch id, replaced if the
-batch is replayed) and then recomputes the signals from the whole store,
-so a late bar takes its place in date order and changes every later value
-it affects, while a repeated bar changes nothing (bars are de-duplicated on
-(symbol, date)). A new trading date changes the shared calendar and with
-it every symbol's aligned series, which is why each batch recomputes all
-symbols. The result of each batch is written under its batch id; the
-current table is the latest complete one, so a restart from the streaming
-checkpoint neither loses nor repeats bars.
+A Structured Streaming job over a folder of price files. For every symbol and calendar day
+the job keeps the close, the filled close, the indicators and the running averages. A new
+batch is compared with these rows, which tells from which day on each symbol changes: from
+the first new day for all symbols, from a late bar's day for its symbol. Only the days from
+there on are calculated again. They need the twenty rows before them for the windows, and the
+running averages of the last of these, from which the recurrences go on. A batch with one new
+day thus reads 21 days and writes one, however long the history is.
+
+A repeated bar changes nothing. Versions (see ``tickwise.streaming.versions``) make a run that
+is stopped and restarted give the same result as an uninterrupted one.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.operators.indicators import indicator_signals, technical_analysis
-from tickwise.operators.prices import forward_fill_closes
-from tickwise.session import is_local_path, local_path
+from tickwise.functions.columns import in_date_range, nan_to_null
+from tickwise.operators.indicators import add_rsi, bollinger_bands, ema_values, indicator_signals
+from tickwise.operators.prices import MODEL_END, MODEL_START, forward_fill
+from tickwise.session import checkpoint
 from tickwise.sources.tables import PRICES_SCHEMA
+from tickwise.streaming.versions import VersionedTable
+
+KEYS = ["symbol", "date"]
+# The longest window of an indicator.
+CONTEXT_ROWS = 20
+AVERAGES = {"ema_12": 12, "ema_26": 26, "signal_line": 9}
+
+
+def continue_average(before: np.ndarray, values: np.ndarray, span: int) -> np.ndarray:
+    """The running average of ``values`` that goes on from the last of ``before``."""
+    return ema_values(np.append(before[-1:], values), span)[len(before[-1:]):]
+
+
+def _with_averages(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fills the averages of one symbol's changed rows, which follow its unchanged ones."""
+    pdf = pdf.sort_values("date", kind="stable")
+    known = int((~pdf["changed"]).sum())
+    old = {name: pdf[name].to_numpy(dtype="float64", na_value=np.nan)[:known] for name in AVERAGES}
+    closes = pdf["close_filled"].to_numpy(dtype="float64", na_value=np.nan)[known:]
+    fast, slow = (continue_average(old[name], closes, AVERAGES[name]) for name in ("ema_12", "ema_26"))
+    signal = continue_average(old["signal_line"], fast - slow, AVERAGES["signal_line"])
+    return pdf.assign(**{name: np.append(old[name], new) for name, new in zip(AVERAGES, (fast, slow, signal))})
+
+
+def changes(table: VersionedTable, bars: DataFrame, days: list[dt.date], known: list[dt.date]) -> DataFrame:
+    """``symbol`` and ``restart``, the first day that the new bars change, where there is one.
+
+    ``days`` is the calendar with the new bars, ``known`` the one before.
+    """
+    if not known:
+        return bars.select("symbol", F.lit(days[0]).alias("restart")).distinct()
+    # Every known symbol has a row on every known day.
+    symbols = table.read(F.col("date") == known[-1]).select("symbol")
+    first = bars.agg(F.min("date")).first()[0]
+    old = table.read(F.col("date") >= first).select(*KEYS, F.col("close").alias("old"))
+    found = (bars.join(old, KEYS, "left").filter("close > old OR (close IS NOT NULL AND old IS NULL)")
+             .groupBy("symbol").agg(F.min("date").alias("restart")))
+    found = found.unionByName(bars.select("symbol").distinct().join(symbols, "symbol", "left_anti")
+                              .withColumn("restart", F.lit(days[0])))
+    new_days = sorted(set(days) - set(known))
+    if new_days:
+        found = found.unionByName(symbols.withColumn("restart", F.lit(new_days[0])))
+    return found.groupBy("symbol").agg(F.min("restart").alias("restart"))
+
+
+def changed_rows(table: VersionedTable, bars: DataFrame, days: list[dt.date], restarts: DataFrame) -> DataFrame:
+    """The new rows of all symbols in ``restarts``, from their restart to the end of the calendar."""
+    spark = bars.sparkSession
+    calendar = spark.createDataFrame([(day, days[max(at - CONTEXT_ROWS, 0)]) for at, day in enumerate(days)],
+                                     "restart date, context date")
+    restarts = restarts.join(F.broadcast(calendar), "restart")
+    grid = restarts.select("symbol", F.explode(F.filter(F.lit(days), lambda day: day >= F.col("restart"))).alias("date"))
+    closes = bars.join(restarts.select("symbol"), "symbol", "left_semi").select(*KEYS, "close")
+    averages = [F.lit(None).cast("double").alias(name) for name in AVERAGES]
+    first = restarts.agg(F.min("context")).first()[0]
+    old = table.read(F.col("date") >= first)
+    if old is not None:
+        old = old.join(restarts, "symbol").filter("date >= context")
+        closes = closes.unionByName(old.filter("date >= restart").select(*KEYS, "close"))
+    closes = closes.unionByName(grid.withColumn("close", F.lit(None).cast("double")))
+    # A late bar may lie before the restart only if it changes nothing.
+    new = (closes.groupBy(*KEYS).agg(F.max("close").alias("close")).join(grid, KEYS, "left_semi")
+           .select(*KEYS, "close", F.col("close").alias("value"), *averages, F.lit(True).alias("changed")))
+    if old is not None:
+        new = new.unionByName(old.filter("date < restart").select(
+            *KEYS, "close", F.col("close_filled").alias("value"), *AVERAGES, F.lit(False).alias("changed")))
+    filled = forward_fill(new, ["value"]).withColumnRenamed("value_filled", "close_filled").drop("value")
+    measured = add_rsi(bollinger_bands(filled, "close_filled"), "close_filled").drop("sma_20")
+    averaged = measured.groupBy("symbol").applyInPandas(_with_averages, T.StructType(measured.schema.fields))
+    known = {name: F.when(~F.isnan(name), F.col(name)) for name in AVERAGES}
+    return averaged.filter("changed").drop("changed").withColumns(known)
+
+
+def update(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Brings the table up to date with a batch of bars."""
+    if batch_id <= table.batch_id:
+        return
+    bars = checkpoint(batch.filter(in_date_range("date", MODEL_START, MODEL_END, False))
+                      .groupBy(*KEYS).agg(F.max(nan_to_null("close")).alias("close")))
+    known = [dt.date.fromisoformat(day) for day in table.notes.get("days", [])]
+    days = sorted({*known, *(r["date"] for r in bars.select("date").distinct().collect())})
+    restarts = checkpoint(changes(table, bars, days, known)) if not bars.isEmpty() else None
+    rows = changed_rows(table, bars, days, restarts) if restarts and not restarts.isEmpty() else None
+    table.commit(batch_id, rows, {"days": [day.isoformat() for day in days]})
 
 
 def start(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
@@ -32,46 +121,21 @@ def start(spark: SparkSession, source: str, state_dir: str, available_now: bool
     reader = spark.readStream.schema(PRICES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    bars = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/bars/batch_id={batch_id}")
-        store = batch.sparkSession.read.schema(PRICES_SCHEMA).parquet(f"{root}/bars")
-        signals = indicator_signals(technical_analysis(forward_fill_closes(store)))
-        signals.write.mode("overwrite").parquet(f"{root}/signals/batch_id={batch_id}")
+        update(VersionedTable(batch.sparkSession, f"{root}/signals", KEYS), batch, batch_id)
 
-    writer = (bars.writeStream.foreachBatch(write_batch)
+    writer = (reader.parquet(source).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest_batch(spark: SparkSession, root: str) -> int | None:
-    folder = f"{root}/signals"
-    if is_local_path(folder):
-        path = local_path(folder)
-        if not os.path.isdir(path):
-            return None
-        ids = [int(n.split("=", 1)[1]) for n in os.listdir(path)
-               if n.startswith("batch_id=") and os.path.exists(os.path.join(path, n, "_SUCCESS"))]
-        return max(ids) if ids else None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
-
-
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
     """The signals as of the latest complete batch."""
-    root = state_dir.rstrip("/")
-    latest = _latest_batch(spark, root)
-    if latest is None:
-        raise FileNotFoundError(f"no completed batch under {root}")
-    return spark.read.parquet(f"{root}/signals/batch_id={latest}")
+    rows = VersionedTable(spark, f"{state_dir.rstrip('/')}/signals", KEYS).read()
+    if rows is None:
+        raise FileNotFoundError(f"no completed batch under {state_dir}")
+    return indicator_signals(rows.select(
+        *KEYS, F.col("close_filled").alias("close"), "rsi", "upper_bollinger", "lower_bollinger",
+        (F.col("ema_12") - F.col("ema_26")).alias("macd"), "signal_line"))
