@@ -146,7 +146,7 @@ def test_scores_with_a_joined_lexicon_match_brute_force(spark, which):
     sf_dir = os.path.join(data_root(), which)
     lex, mods = _dicts(spark, sf_dir)
     titles = nw.drop_blank_titles(read_news(spark, sf_dir)).select("article_id", "title").repartition(5)
-    scored = score_headlines(titles, read_lexicon(spark, sf_dir), read_modifiers(spark, sf_dir), max_inline=10)
+    scored = score_headlines(titles, read_lexicon(spark, sf_dir), read_modifiers(spark, sf_dir), max_broadcast=10)
     rows = scored.collect()
     assert len(rows) == titles.count()
     assert all(abs(r.score - brute_score(r.title, lex, mods)) < 1e-9 for r in rows)

@@ -1,87 +1,39 @@
-"""Constant-time look-ups in a small dimension table, as a Spark expression.
+"""Look-ups of array elements in a small table, without a join.
 
-Spark's map look-up scans the keys one by one, which costs a comparison per
-entry for every token scored. This builds a two-level perfect hash table
-(Fredman, Komlós and Szemerédi 1984) from array literals: a first hash
-picks a bucket, each bucket has its own salt that places its keys without
-collision in a slot range of size (bucket size)², and a final comparison
-with the stored key rejects absent tokens. Expected space is about three
-slots per key. The hashes are Spark's own ``xxhash64``, computed by Spark
-while the table is built, so driver and executors always agree.
+Joining would mean exploding the arrays, shuffling the rows and putting them together again.
+Here the table is broadcast and all elements of an Arrow batch are found in one vectorised pass.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Salts tried per bucket when searching for a collision-free placement.
-SALTS = 48
-
-
-@dataclass
-class Lookup:
-    buckets: int
-    offsets: list[int]
-    sizes: list[int]
-    salts: list[int]
-    keys: list[str | None]
-    values: list
 
-    def get(self, key: Column) -> Column:
-        """The value stored for ``key``, or null when the key is absent."""
-        b = F.pmod(F.xxhash64(key, F.lit(0)), F.lit(self.buckets)).cast("int")
-        offsets, sizes, salts = (F.lit(self.offsets), F.lit(self.sizes), F.lit(self.salts))
-        size = F.get(sizes, b)
-        slot = F.get(offsets, b) + F.pmod(F.xxhash64(key, F.get(salts, b)), size.cast("long")).cast("int")
-        stored_key = F.get(F.lit(self.keys).cast("array<string>"), slot)
-        value = F.get(F.lit(self.values), slot)
-        return F.when((size > 0) & (stored_key == key), value)
+def bounded_table(table: DataFrame, key: str, value: str, max_entries: int) -> pa.Table | None:
+    """``key`` and ``value`` of rows with a key; None if there are more than ``max_entries``."""
+    found = table.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(value).alias("value")).limit(max_entries + 1).toArrow()
+    return found.combine_chunks() if len(found) <= max_entries else None
 
 
-def build_lookup(table: DataFrame, key: str, value: str, max_entries: int) -> Lookup | None:
-    """Build the table from ``(key, value)`` rows; None when there are more than ``max_entries``.
+def find_elements(elements: Column, table: pa.Table, value_type: str, spark) -> Column:
+    """The value stored for each element of an array, null where there is none.
 
-    The first key of each value wins if a key repeats (keys are expected unique).
+    If a key repeats, its first row counts. A null array gives an empty one.
     """
-    cols = [F.col(key).alias("k"), F.col(value).alias("v")] + [
-        F.xxhash64(F.col(key), F.lit(s)).alias(f"h{s}") for s in range(SALTS + 1)]
-    rows = table.filter(F.col(key).isNotNull()).select(*cols).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    seen, entries = set(), []
-    for r in rows:
-        if r["k"] not in seen:
-            seen.add(r["k"])
-            entries.append(r)
-    n = max(1, len(entries))
-    groups: list[list] = [[] for _ in range(n)]
-    for r in entries:
-        groups[r["h0"] % n].append(r)
-    offsets, sizes, salts = [], [], []
-    keys: list[str | None] = []
-    values: list = []
-    for group in groups:
-        offsets.append(len(keys))
-        if not group:
-            sizes.append(0)
-            salts.append(1)
-            continue
-        size = len(group) ** 2
-        for salt in range(1, SALTS + 1):
-            slots = [r[f"h{salt}"] % size for r in group]
-            if len(set(slots)) == len(slots):
-                break
-        else:
-            return None
-        sizes.append(size)
-        salts.append(salt)
-        block_k: list[str | None] = [None] * size
-        block_v: list = [None] * size
-        for r, s in zip(group, slots):
-            block_k[s], block_v[s] = r["k"], r["v"]
-        keys.extend(block_k)
-        values.extend(block_v)
-    return Lookup(n, offsets, sizes, salts, keys, values)
+    shared = spark.sparkContext.broadcast(table)
+
+    @F.arrow_udf(f"array<{value_type}>")
+    def find(arrays: pa.Array) -> pa.Array:
+        known = shared.value
+        keys, values = (pa.concat_arrays(known.column(name).chunks or [pa.array([], known.schema.field(name).type)])
+                        for name in ("key", "value"))
+        offsets = np.append(0, np.cumsum(pc.list_value_length(arrays).fill_null(0).to_numpy(zero_copy_only=False)))
+        places = pc.index_in(arrays.flatten(), keys.cast(arrays.type.value_type))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.take(places))
+
+    return find(elements)

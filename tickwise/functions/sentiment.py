@@ -23,9 +23,8 @@ The scoring follows the rule-based method of Hutto and Gilbert (ICWSM 2014):
 6. The score is ``s / sqrt(s^2 + NORMALIZER)`` rounded to 4 places, or 0
    when no token is in the lexicon.
 
-Everything is expressed with built-in array functions (``split``,
-``transform``, ``aggregate``), so scoring is a narrow, shuffle-free
-projection evaluated in the JVM.
+The rules are expressed with built-in array functions (``split``,
+``transform``, ``aggregate``) over the valences and kinds of a text's tokens.
 """
 
 from __future__ import annotations
@@ -123,18 +122,3 @@ def score_columns(df, text: str, toks: str, valences: str, kinds: str, out: str
     # Step 6: normalise.
     score = F.when(F.col("__matched"), F.round(s / F.sqrt(s * s + NORMALIZER), 4)).otherwise(F.lit(0.0))
     return df.withColumn(out, score).drop("__has_lower", "__pivot", "__matched", "__v", "__s")
-
-
-def score_with_lookups(df, text: str, lexicon, modifiers, out: str = "score"):
-    """Adds the compound score using constant-time look-ups token -> valence and token -> kind.
-
-    ``lexicon`` and ``modifiers`` are ``tickwise.functions.lookup.Lookup`` tables.
-    """
-    df = df.withColumn("__toks", tokens(text))
-    df = df.withColumn("__low", F.transform("__toks", lambda x: F.lower(x)))
-    df = df.withColumns({
-        "__vals": F.transform("__low", lambda x: lexicon.get(x)),
-        "__kinds": F.transform("__low", lambda x: modifiers.get(x)),
-    })
-    df = score_columns(df, text, "__toks", "__vals", "__kinds", out)
-    return df.drop("__toks", "__low", "__vals", "__kinds")
