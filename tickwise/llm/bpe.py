@@ -6,7 +6,8 @@ exactly if no neighbouring pair of tokens would have been merged across its
 border, which is checked for the pairs of all words at once, in numpy. Words that
 fail the check are merged step by step.
 
-Null and empty texts have no tokens. Special tokens in a text become their own id.
+Null and empty texts have no tokens. Special tokens in a text become their own id. Each row is coded
+on its own, repeated rows alike.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ The radius is calibrated on a sample so that nearly all true neighbours lie with
 all rows neighbours are closer than in the sample. A query with too few rows in its radius is
 searched again without one. Null vectors, zero vectors, those with null or non-finite parts and
 those of an unusual length take no part. Equal distances are ordered by id.
+Rows that repeat an id count as further candidates.
 """
 
 from __future__ import annotations

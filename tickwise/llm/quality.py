@@ -7,7 +7,8 @@ is the mean over its tokens. A two-layer network turns it into a probability; it
 temperature is fitted on labelled documents that training did not see.
 
 Null and empty texts have the zero vector and get the score that the network gives to it. Without
-labels of both classes every score is 0.5.
+labels of both classes every score is 0.5. Equal texts score equally; repeated rows weigh in the word
+vectors as often as they occur.
 """
 
 from __future__ import annotations

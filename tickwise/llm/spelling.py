@@ -1,4 +1,4 @@
-"""Groups spelling variants: words that one inserted, deleted or replaced character apart.
+"""Groups spelling variants: words that differ by one inserted, deleted or replaced character.
 
 Every word gets an end mark and is rotated to each of its places, as in a permuterm index.
 The rotation that begins behind a character ends with it, so all words that differ in that

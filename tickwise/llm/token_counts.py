@@ -5,7 +5,7 @@ number of pieces. That number is joined to the pre-tokens of each document and
 summed. Pre-tokens stay in the task that read them: a document has hundreds, so
 shuffling them would move more bytes than the texts hold.
 
-Null and empty texts have no tokens.
+Null and empty texts have no tokens. Repeated rows are counted alike, each in a row of its own.
 """
 
 from __future__ import annotations
