@@ -112,14 +112,14 @@ def test_biased_forecast_metrics(spark):
 
 
 def test_grades_and_rating(spark):
-    df = spark.createDataFrame([("TSLA", 0.9513, 9.34), ("NVDA", 0.2891, 5.31), ("AAPL", 0.8629, 3.56),
-                                ("MSFT", 0.7557, 10.17), ("NONE", None, 1.0)], "symbol string, r2 double, mae double")
+    df = spark.createDataFrame([("AB1", 0.95, 4.0), ("CD2", 0.25, 2.0), ("EF3", 0.86, 6.0),
+                                ("GH4", 0.74, 8.0), ("NONE", None, 1.0)], "symbol string, r2 double, mae double")
     grades = {r["symbol"]: r["g"] for r in df.select("symbol", quality_grade("r2").alias("g")).collect()}
-    assert grades == {"TSLA": "Excellent", "NVDA": "Needs improvement", "AAPL": "Very good",
-                      "MSFT": "Good", "NONE": None}
+    assert grades == {"AB1": "Excellent", "CD2": "Needs improvement", "EF3": "Very good",
+                      "GH4": "Good", "NONE": None}
     row = ev.overall_metrics(df.filter("r2 IS NOT NULL")).first()
-    assert math.isclose(row["avg_r2"], 0.71475, rel_tol=1e-12)
-    assert df.select(overall_rating(F.lit(0.71475)).alias("r")).first()["r"] == "GOOD"
+    assert math.isclose(row["avg_r2"], 0.7, rel_tol=1e-12)
+    assert df.select(overall_rating(F.lit(0.7)).alias("r")).first()["r"] == "GOOD"
 
 
 def test_sentiment_examples(spark):

@@ -1,9 +1,9 @@
 """Headline scoring against a lexicon table, and the daily mean.
 
 The lexicon and the modifier list are dimension tables. When they are
-small enough (checked while collecting them) they are broadcast and a text's
-tokens are looked up where the text is (``tickwise.functions.lookup``), so
-scoring needs no join and no shuffle. A larger lexicon is joined instead: tokens are exploded with
+small enough (checked while collecting them) they become part of the scoring
+expression (``tickwise.functions.lookup``), so scoring is a narrow projection
+without a join or a shuffle. A larger lexicon is joined instead: tokens are exploded with
 their positions, joined to the lexicon and the modifiers, and regrouped per
 headline, which shuffles the tokens once but never collects the lexicon.
 """
@@ -14,19 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import trim_blanks
-from tickwise.functions.lookup import bounded_table, find_elements
+from tickwise.functions.lookup import find_elements, sets_by_value
 from tickwise.functions.sentiment import score_columns, tokens
 from tickwise.operators.news import drop_blank_titles, with_article_day, with_article_time
 from tickwise.operators.parallel import spread
 from tickwise.operators.prices import by_symbol
 
-# Largest lexicon (or modifier list) that is broadcast.
-MAX_BROADCAST_ENTRIES = 200_000
+# Largest lexicon (or modifier list) that becomes part of the expression.
+MAX_INLINE_ENTRIES = 50_000
 
 
 def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     text_col: str = "title", out: str = "score",
-                    max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
+                    max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
     """Adds the compound sentiment score of ``text_col`` in [-1, 1].
 
     Scoring is per-row CPU work, so an input with fewer partitions than
@@ -34,14 +34,12 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
     """
     if not headlines.isStreaming:
         headlines = spread(headlines)
-    lex = bounded_table(lexicon, "token", "valence", max_broadcast)
-    mods = bounded_table(modifiers, "token", "kind", max_broadcast)
+    lex = sets_by_value(lexicon, "token", "valence", max_inline)
+    mods = sets_by_value(modifiers, "token", "kind", max_inline)
     if lex is not None and mods is not None:
-        spark = headlines.sparkSession
         found = headlines.withColumn("__toks", tokens(text_col))
         found = found.withColumn("__low", F.transform("__toks", lambda x: F.lower(x))).withColumns({
-            "__vals": find_elements(F.col("__low"), lex, "double", spark),
-            "__kinds": find_elements(F.col("__low"), mods, "string", spark)})
+            "__vals": find_elements("__low", lex, "double"), "__kinds": find_elements("__low", mods, "string")})
         return score_columns(found, text_col, "__toks", "__vals", "__kinds", out).drop(
             "__toks", "__low", "__vals", "__kinds")
     return _score_by_join(headlines, lexicon, modifiers, text_col, out)
@@ -49,7 +47,7 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
 
 def _score_by_join(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                    text_col: str, out: str) -> DataFrame:
-    """Scoring for a lexicon too large to broadcast: explode, join, regroup.
+    """Scoring for a lexicon too large to inline: explode, join, regroup.
 
     A score depends on the text alone, so each distinct text is scored once and joined back.
     """
