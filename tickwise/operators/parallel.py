@@ -11,7 +11,8 @@ def spread(df: DataFrame, target: int | None = None) -> DataFrame:
     A large input already arrives in many file splits and passes through
     untouched; a few unsplittable files (one Parquet row group, say) would
     otherwise put CPU-heavy per-row work such as headline scoring on one or
-    two cores. Counting partitions plans the query but runs no job.
+    two cores. Counting partitions runs no job for a scan, but for a shuffled
+    input it runs the shuffle, so call this before shuffling.
     """
     try:
         want = target or df.sparkSession.sparkContext.defaultParallelism
