@@ -26,13 +26,14 @@ MAX_INLINE_ENTRIES = 50_000
 
 def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     text_col: str = "title", out: str = "score",
-                    max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
+                    max_inline: int = MAX_INLINE_ENTRIES, few_partitions: bool = True) -> DataFrame:
     """Adds the compound sentiment score of ``text_col`` in [-1, 1].
 
     Scoring is per-row CPU work, so an input with fewer partitions than
     cores is spread first (see ``spread``); large inputs are left as they are.
+    Turn ``few_partitions`` off for an input that a join has dealt out already.
     """
-    if not headlines.isStreaming:
+    if few_partitions and not headlines.isStreaming:
         headlines = spread(headlines)
     lex = sets_by_value(lexicon, "token", "valence", max_inline)
     mods = sets_by_value(modifiers, "token", "kind", max_inline)
@@ -88,12 +89,16 @@ def daily_sentiment(scored: DataFrame, date_col: str = "date", score_col: str =
     return scored.filter(F.col(date_col).isNotNull()).groupBy(*by, date_col).agg(*aggs)
 
 
-def sentiment_by_symbol(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Mean score per tagged symbol and day. Tags count without outer white space, in upper case."""
+def tagged_headlines(news: DataFrame) -> DataFrame:
+    """Cleaned, dated headlines with a symbol. Tags count without outer white space, in upper case."""
     tag = F.upper(trim_blanks("symbol"))
     tagged = drop_blank_titles(news).withColumn("symbol", tag).filter("symbol <> ''")
-    timed = with_article_day(with_article_time(tagged)).filter("date is not null")
-    return daily_sentiment(score_headlines(timed, lexicon, modifiers), by=("symbol",))
+    return with_article_day(with_article_time(tagged)).filter("date is not null")
+
+
+def sentiment_by_symbol(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Mean score per tagged symbol and day."""
+    return daily_sentiment(score_headlines(tagged_headlines(news), lexicon, modifiers), by=("symbol",))
 
 
 def price_impact(daily: DataFrame, bars: DataFrame) -> DataFrame:

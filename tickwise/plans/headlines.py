@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import news as nw
 from tickwise.operators import prices as px
+from tickwise.operators import reactions
 from tickwise.operators.sentiment import daily_sentiment as _daily_mean
 from tickwise.operators.sentiment import price_impact
 from tickwise.operators.sentiment import score_headlines as _score
@@ -99,6 +100,20 @@ def sentiment_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     return price_impact(sentiment_by_symbol(spark, folder), px.complete_bars(read_prices(spark, folder)))
 
 
+def explain_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's unusually large daily moves and the headlines that came with them."""
+    return reactions.explain_moves(
+        px.complete_bars(read_prices(spark, folder)), read_news(spark, folder).select(*HEADLINE_COLUMNS, "symbol"),
+        read_lexicon(spark, folder), read_modifiers(spark, folder))
+
+
+def word_price_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which headline words come before gains or losses, to check the lexicon against the market."""
+    return reactions.word_impact(
+        px.complete_bars(read_prices(spark, folder)), read_news(spark, folder).select(*HEADLINE_COLUMNS, "symbol"),
+        read_lexicon(spark, folder))
+
+
 @dataclass
 class DailySentimentRun:
     """What the headline pipeline produces: the daily table, where it was

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import in_date_range
 from tickwise.operators import indicators as ind
+from tickwise.operators import peers
 from tickwise.operators import prices as px
+from tickwise.operators import volatility
+from tickwise.operators.backtest import signal_backtest as _backtest
 from tickwise.session import checkpoint, scratch_path
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
 
@@ -134,6 +137,21 @@ def signal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return ind.signal_outcomes(read_prices(spark, folder))
 
 
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, what trading on RSI, Bollinger or MACD signals would have earned, next to holding the stock."""
+    return _backtest(technical_indicators(spark, folder))
+
+
+def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's volatility on its next trading day and the range its close should fall in."""
+    return volatility.volatility_forecast(_bars(spark, folder))
+
+
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five symbols that move most closely with each symbol: much the same bet."""
+    return peers.correlated_peers(_bars(spark, folder))
+
+
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Span and size of each symbol's complete bars in the modelling period."""
     return px.series_coverage(read_prices(spark, folder))
