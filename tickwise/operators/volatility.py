@@ -34,34 +34,34 @@ def likelihoods(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tup
     return -0.5 * (np.log(days) + squares[:, None] / days).sum(axis=0), variances[-1]
 
 
-def fit_weights(squares: np.ndarray, starts: int = 6, rounds: int = 28) -> tuple[float, float, float, float]:
+def fit_weights(squares: np.ndarray, starts: int = 6, finest: float = 1e-6) -> tuple[float, float, float, float]:
     """The likeliest alpha and beta, their log-likelihood and the next day's variance.
 
-    The likelihood can have several peaks. A grid over all permitted weights finds them, and
-    ever finer grids then improve the ``starts`` highest. Its steps shrink where the sum of weights nears its limit and where alpha nears 0,
-    as the likelihood changes fastest there.
+    The likelihood can have several peaks. A grid over all permitted weights finds them, finer where
+    the sum of weights nears its limit and where alpha nears 0. From the ``starts`` highest, a search
+    moves to better neighbours and halves its step where there are none.
     """
     total = MOST_WEIGHT - np.concatenate([[0], np.geomspace(1e-3, 0.04, 8), np.linspace(0.08, MOST_WEIGHT, 16)])
     share = np.concatenate([[0], np.geomspace(2e-3, 0.04, 8), np.linspace(0.07, 1, 16)])
-    size = len(share)
-    place = np.stack(np.meshgrid(np.arange(size), np.arange(size)), axis=-1).reshape(-1, 2).astype(float)
-
-    def weights(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        together = np.interp(at[:, 0], np.arange(size), total)
-        alpha = together * np.interp(at[:, 1], np.arange(size), share)
-        return alpha, together - alpha
-
-    around = np.stack(np.meshgrid([-1, -0.5, 0, 0.5, 1], [-1, -0.5, 0, 0.5, 1]), axis=-1).reshape(-1, 2)
-    found, _ = likelihoods(squares, *weights(place))
-    padded = np.pad(found.reshape(size, size), 1, constant_values=-np.inf)
-    around_each = np.lib.stride_tricks.sliding_window_view(padded, (3, 3)).max(axis=(2, 3)).ravel()
-    peaks = np.flatnonzero(found >= around_each)
-    best = place[peaks[np.argsort(-found[peaks], kind="stable")[:starts]]]
-    for finer in range(rounds):
-        near = np.clip(best[:, None] + around * 0.8 ** finer, 0, size - 1)
-        found, _ = likelihoods(squares, *weights(near.reshape(-1, 2)))
-        best = near[np.arange(len(best)), found.reshape(len(best), -1).argmax(axis=1)]
-    alpha, beta = weights(best)
+    grid_alpha = np.outer(total, share)
+    grid_beta = total[:, None] - grid_alpha
+    found = likelihoods(squares, grid_alpha.ravel(), grid_beta.ravel())[0].reshape(grid_alpha.shape)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(found, 1, constant_values=-np.inf), (3, 3))
+    peaks = np.flatnonzero(found >= around.max(axis=(2, 3)))
+    peaks = peaks[np.argsort(-found.ravel()[peaks], kind="stable")[:starts]]
+    alpha, beta = grid_alpha.ravel()[peaks], grid_beta.ravel()[peaks]
+
+    # The first move is none, so a place stays unless another is better.
+    moves = np.array([(0, 0)] + [(x, y) for x in (-2, -1, 0, 1, 2) for y in (-2, -1, 0, 1, 2) if x or y])
+    step, own = np.full(len(peaks), 0.02), np.arange(len(peaks))
+    while step.max() > finest:
+        near_alpha = np.clip(alpha[:, None] + step[:, None] * moves[:, 0], 0, MOST_WEIGHT)
+        near_beta = np.clip(beta[:, None] + step[:, None] * moves[:, 1], 0, MOST_WEIGHT - near_alpha)
+        found = likelihoods(squares, near_alpha.ravel(), near_beta.ravel())[0].reshape(near_alpha.shape)
+        best = found.argmax(axis=1)
+        alpha, beta = near_alpha[own, best], near_beta[own, best]
+        # A gain this small is no reason to go on with the same step.
+        step[found[own, best] - found[:, 0] < 1e-5] /= 2
     found, following = likelihoods(squares, alpha, beta)
     top = found.argmax()
     return float(alpha[top]), float(beta[top]), float(found[top]), float(following[top])
