@@ -178,3 +178,35 @@ def test_daily_mean_is_the_same_for_any_partitioning(spark, sf_dir):
 def test_all_headlines_count_in_the_daily_series(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(nw, "latest_n", lambda *_: pytest.fail("headlines were cut"))
     assert headlines.news_to_daily_sentiment(spark, sf_dir).count() > 0
+
+
+def test_kth_smallest_over_the_whole_range_of_longs(spark):
+    rng = random.Random(8)
+    values = [-2 ** 63, 2 ** 63 - 1, 0, 0, 0] + [rng.randrange(-2 ** 63, 2 ** 63) for _ in range(200)] + [7] * 50
+    rows = spark.createDataFrame([(v,) for v in values], "v long")
+    ordered = sorted(values)
+    for k in (1, 2, 100, 120, len(values)):
+        want = ordered[k - 1]
+        assert nw.kth_smallest(rows, F.col("v"), k) == (want, ordered.index(want))
+
+
+@pytest.mark.parametrize("k", [1, 40, 77, 120, 150])
+def test_newest_of_a_day_with_ties_and_missing_ids(spark, k):
+    rng = random.Random(4)
+    rows = [(None if rng.random() < 0.2 else rng.randrange(6), 1_600_000_000 + rng.randrange(4), f"title {rng.randrange(5)}")
+            for _ in range(150)]
+    day = spark.createDataFrame(rows, "article_id long, seconds long, title string").select(
+        "article_id", F.timestamp_seconds("seconds").alias("ts"), "title")
+    want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or 0, r[2]))[:k]
+    got = [(r[0], int(r[1].timestamp()), r[2]) for r in nw.newest_of_day(day, k).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("n", [None, 500])
+def test_title_audit_comes_with_the_daily_file(spark, tiny_dir, n):
+    news = read_news(spark, tiny_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="daily-"), "out")
+    run = headlines.run_news_to_daily_sentiment(
+        news, read_lexicon(spark, tiny_dir), read_modifiers(spark, tiny_dir), path, n=n)
+    assert run.quality == nw.title_quality_profile(news).first().asDict()
+    assert run.quality["total_rows"] == news.count() and run.daily.count() > 0

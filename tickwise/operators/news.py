@@ -3,8 +3,8 @@
 Ordering a fact table is the expensive part here. A full order with a
 1-based position uses a range-partitioned sort; positions are then the
 partition's offset plus the row's place inside it, so no single task ever
-sees all rows. The newest-n cut avoids sorting altogether except on the one
-day that straddles the cut.
+sees all rows. The newest-n cut doesn't sort: it counts rows by day and, on the day that
+straddles the cut, by ever narrower ranges of time and id.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def newest_first() -> tuple[Column, ...]:
 
 # Headlines the forecast scores at most.
 DEFAULT_CAP = 15_000_000
-# Above this many rows the boundary day is ranked with a distributed sort
+# Above this many rows the share of the boundary day is found with histograms
 # instead of a bounded top-k.
 TOP_K_LIMIT = 200_000
 # Days of publication are a calendar: the per-day counts stay small.
@@ -37,17 +37,19 @@ def drop_blank_titles(news: DataFrame, col: str = "title") -> DataFrame:
     return news.filter(has_text(col))
 
 
+def title_counts(col: str = "title") -> list[Column]:
+    """Aggregates of the title audit: all rows, null, empty and blank titles, and rows that cleaning keeps."""
+    t = F.col(col)
+    return [F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(t.isNull()).alias("null_titles"),
+            F.count_if(t == "").alias("empty_titles"),
+            F.count_if((t != "") & ~t.rlike(NON_BLANK_PATTERN)).alias("blank_titles"),
+            F.count_if(has_text(col)).alias("kept_rows")]
+
+
 def title_quality_profile(news: DataFrame, col: str = "title") -> DataFrame:
     """Rows before cleaning, null, empty and blank titles, and rows kept, in one pass."""
-    t = F.col(col)
-    out = news.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(t.isNull()).alias("null_titles"),
-        F.count_if(t == "").alias("empty_titles"),
-        F.count_if((t != "") & ~t.rlike(NON_BLANK_PATTERN)).alias("blank_titles"),
-    )
-    return out.withColumn("kept_rows", F.col("total_rows") - F.col("null_titles")
-                          - F.col("empty_titles") - F.col("blank_titles"))
+    return news.agg(*title_counts(col))
 
 
 def with_article_time(news: DataFrame, raw: str = "date_raw", out: str = "ts") -> DataFrame:
@@ -101,13 +103,62 @@ def preview(df: DataFrame, order=None, n: int = 5, out: str = "position") -> Dat
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def kth_smallest(rows: DataFrame, key: Column, k: int, buckets: int = 1000) -> tuple[int, int]:
+    """The k-th smallest value of a whole-number key, and how many rows lie below it.
+
+    A histogram over the range of values tells which bucket holds it; that bucket is divided
+    again until it is a single value. No row is sorted or moved, and the driver sees one count per bucket.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    below = 0
+    while low < high:
+        width = (high - low) // buckets + 1
+        # Decimals, as the distance of two 64-bit numbers can exceed 64 bits.
+        bucket = F.floor((key.cast("decimal(20, 0)") - F.lit(low).cast("decimal(20, 0)")) / width).cast("int")
+        counts = rows.filter(key.between(low, high)).groupBy(bucket.alias("bucket")).count().collect()
+        for place, count in sorted(map(tuple, counts)):
+            if below + count >= k:
+                low, high = low + place * width, min(low + (place + 1) * width - 1, high)
+                break
+            below += count
+    return low, below
+
+
+def split_at(rows: DataFrame, key: Column, k: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows that are surely among the k smallest, those that tie for the last places, and the places left.
+
+    Rows whose key is null come last.
+    """
+    known = rows.filter(key.isNotNull())
+    present = known.count()
+    if k > present:
+        return known, rows.filter(key.isNull()), k - present
+    value, below = kth_smallest(known, key, k)
+    return rows.filter(key < value), rows.filter(key == value), k - below
+
+
+def newest_of_day(day: DataFrame, k: int) -> DataFrame:
+    """The first k rows of one day in the newest-first order, without sorting the day.
+
+    Only rows that agree in time and id with the last one kept are ordered, by title.
+    """
+    day = checkpoint(day)
+    newer, tied, k = split_at(day, -F.unix_micros("ts"), k)
+    smaller, tied, k = split_at(tied, F.col("article_id"), k)
+    if k <= TOP_K_LIMIT:
+        last = tied.orderBy(*newest_first()).limit(k)
+    else:
+        last = global_positions(tied, out="__pos").filter(F.col("__pos") <= k).drop("__pos")
+    return newer.unionByName(smaller).unionByName(last)
+
+
 def latest_n(headlines: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
     """The newest n rows in the newest-first order (all rows when fewer).
 
     Rows are counted per publication day (a small table: one row per day,
     plus one for undated rows). Days entirely inside the cut are kept by a
-    plain filter; only the boundary day is ordered, with a bounded top-k
-    when its share is small and a distributed ranking otherwise.
+    plain filter; only the boundary day is divided, with a bounded top-k
+    when its share is small and by histograms otherwise.
     """
     day = article_day("ts")
     counts = (headlines.groupBy(day.alias("__day")).agg(F.count(F.lit(1)).alias("n"))
@@ -138,5 +189,5 @@ def latest_n(headlines: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
     if k <= TOP_K_LIMIT:
         top = edge.orderBy(*newest_first()).limit(k)
     else:
-        top = global_positions(edge, out="__pos").filter(F.col("__pos") <= k).drop("__pos")
+        top = newest_of_day(edge, k)
     return full.unionByName(top)

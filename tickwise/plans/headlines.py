@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import news as nw
@@ -117,10 +117,10 @@ def word_price_impact(spark: SparkSession, folder: str) -> DataFrame:
 @dataclass
 class DailySentimentRun:
     """What the headline pipeline produces: the daily table, where it was
-    written, and the title audit taken before cleaning."""
+    written, and the title audit taken before cleaning (only if it was written)."""
     daily: DataFrame
     path: str | None
-    quality: DataFrame
+    quality: dict[str, int] | None
 
 
 def run_news_to_daily_sentiment(news: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -130,15 +130,22 @@ def run_news_to_daily_sentiment(news: DataFrame, lexicon: DataFrame, modifiers:
 
     Steps: audit titles; drop blank titles; parse times; score; average per UTC day;
     write with a header. With ``n``, only the newest n headlines count (undated rows last).
+    The audit is observed while the file is written, so the headlines are read once.
     """
     headlines = news.select(*HEADLINE_COLUMNS)
-    quality = nw.title_quality_profile(headlines)
+    audit = None
+    if out_path is not None and n is None:
+        audit = Observation("titles")
+        headlines = headlines.observe(audit, *nw.title_counts())
     clean = nw.with_article_time(nw.drop_blank_titles(headlines))
     kept = clean if n is None else nw.latest_n(clean, n)
     scored = _score(nw.with_article_day(kept), lexicon, modifiers)
     daily = _daily_mean(scored)
+    quality = None
     if out_path is not None:
         _write_daily(daily, out_path, sep)
+        # The cut to the newest n reads the headlines more than once, so its audit is a query of its own.
+        quality = audit.get if audit else nw.title_quality_profile(headlines).first().asDict()
         daily = _scan_daily(news.sparkSession, out_path, sep)
     return DailySentimentRun(daily=daily, path=out_path, quality=quality)
 
@@ -147,8 +154,7 @@ def _daily_run(spark: SparkSession, folder: str, sep: str = ",") -> DailySentime
     out = scratch_path(spark, "daily-sentiment")
     run = run_news_to_daily_sentiment(_headline_table(spark, folder), read_lexicon(spark, folder),
                                       read_modifiers(spark, folder), out, sep)
-    audit = run.quality.first()
-    log.info("title audit: %s", audit.asDict() if audit else {})
+    log.info("title audit: %s", run.quality)
     return run
 
 
