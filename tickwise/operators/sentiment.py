@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import trim_blanks
 from tickwise.functions.lookup import find_elements, sets_by_value
+from tickwise.functions.phrases import BETWEEN_WORDS, join_phrases, phrase_pattern
 from tickwise.functions.sentiment import score_columns, tokens
 from tickwise.operators.news import drop_blank_titles, with_article_day, with_article_time
 from tickwise.operators.parallel import spread
@@ -22,38 +23,72 @@ from tickwise.operators.prices import by_symbol
 
 # Largest lexicon (or modifier list) that becomes part of the expression.
 MAX_INLINE_ENTRIES = 50_000
+# Phrases are one pattern that is tried at every word.
+MAX_PHRASES = 2_000
 
 
 def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     text_col: str = "title", out: str = "score",
-                    max_inline: int = MAX_INLINE_ENTRIES, few_partitions: bool = True) -> DataFrame:
+                    max_inline: int = MAX_INLINE_ENTRIES, few_partitions: bool = True,
+                    phrases: DataFrame | None = None) -> DataFrame:
     """Adds the compound sentiment score of ``text_col`` in [-1, 1].
 
+    ``phrases`` (phrase, valence, kind) lists idioms and modifiers of several words, such as "kind of".
+    A phrase counts as one token with its own valence or kind; its words no longer count. With
+    neither it is neutral, which keeps "at least" from negating as "least" may do.
+
     Scoring is per-row CPU work, so an input with fewer partitions than
     cores is spread first (see ``spread``); large inputs are left as they are.
     Turn ``few_partitions`` off for an input that a join has dealt out already.
     """
     if few_partitions and not headlines.isStreaming:
         headlines = spread(headlines)
+    pattern = None
+    if phrases is not None:
+        pattern, lexicon, modifiers = _with_phrases(phrases, lexicon, modifiers)
     lex = sets_by_value(lexicon, "token", "valence", max_inline)
     mods = sets_by_value(modifiers, "token", "kind", max_inline)
     if lex is not None and mods is not None:
-        found = headlines.withColumn("__toks", tokens(text_col))
+        found = headlines.withColumn("__toks", _tokens(text_col, pattern))
         found = found.withColumn("__low", F.transform("__toks", lambda x: F.lower(x))).withColumns({
             "__vals": find_elements("__low", lex, "double"), "__kinds": find_elements("__low", mods, "string")})
         return score_columns(found, text_col, "__toks", "__vals", "__kinds", out).drop(
             "__toks", "__low", "__vals", "__kinds")
-    return _score_by_join(headlines, lexicon, modifiers, text_col, out)
+    return _score_by_join(headlines, lexicon, modifiers, text_col, out, pattern)
+
+
+def _tokens(text: str, pattern: str | None) -> Column:
+    return join_phrases(tokens(text), pattern) if pattern else tokens(text)
+
+
+def _with_phrases(phrases: DataFrame, lexicon: DataFrame,
+                  modifiers: DataFrame) -> tuple[str | None, DataFrame, DataFrame]:
+    """The pattern of all phrases, and both word lists with the phrases in them as tokens."""
+    words = F.transform(tokens("phrase"), lambda word: F.lower(word))
+    rows = phrases.select(words.alias("words"), F.col("valence").cast("double"), "kind").limit(MAX_PHRASES + 1).collect()
+    if len(rows) > MAX_PHRASES:
+        raise ValueError(f"more than {MAX_PHRASES} phrases")
+    if any(len(row["words"] or []) < 2 for row in rows):
+        raise ValueError("a phrase needs at least two words of two characters or more")
+    if not rows:
+        return None, lexicon, modifiers
+    # If a phrase repeats, its first row counts.
+    known = {BETWEEN_WORDS.join(row["words"]): (row["valence"], row["kind"]) for row in reversed(rows)}
+    table = phrases.sparkSession.createDataFrame(
+        [(token, *values) for token, values in known.items()], "token string, valence double, kind string")
+    return (phrase_pattern(row["words"] for row in rows),
+            lexicon.select("token", "valence").unionByName(table.filter("valence is not null").select("token", "valence")),
+            modifiers.select("token", "kind").unionByName(table.filter("kind is not null").select("token", "kind")))
 
 
 def _score_by_join(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                   text_col: str, out: str) -> DataFrame:
+                   text_col: str, out: str, pattern: str | None) -> DataFrame:
     """Scoring for a lexicon too large to inline: explode, join, regroup.
 
     A score depends on the text alone, so each distinct text is scored once and joined back.
     """
     texts = headlines.select(F.col(text_col).alias("__text")).distinct()
-    toks = texts.select("__text", F.posexplode(tokens("__text")).alias("__pos", "__tok"))
+    toks = texts.select("__text", F.posexplode(_tokens("__text", pattern)).alias("__pos", "__tok"))
     toks = toks.withColumn("__low", F.lower("__tok"))
     lex = lexicon.select(F.col("token").alias("__low"), F.col("valence").alias("__val"))
     mods = modifiers.select(F.col("token").alias("__low"), F.col("kind").alias("__kind"))
