@@ -93,4 +93,7 @@ def volatility_forecast(bars: DataFrame) -> DataFrame:
         row = _forecast(symbols)
         return pd.DataFrame([row] if row else [], columns=names)
 
-    return bars.filter(F.col("close") > 0).select("symbol", "date", "close").groupBy("symbol").applyInPandas(run, SCHEMA)
+    closes = bars.filter(F.col("close") > 0).select("symbol", "date", "close")
+    # Closes are few bytes but much work. With a number of its own, Spark doesn't merge the partitions by size.
+    partitions = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return closes.repartition(partitions, "symbol").groupBy("symbol").applyInPandas(run, SCHEMA)
