@@ -25,9 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.columns import in_date_range, nan_to_null
 from tickwise.operators.indicators import add_rsi, bollinger_bands, ema_values, indicator_signals
+from tickwise.operators.parallel import partitions_for
 from tickwise.operators.prices import MODEL_END, MODEL_START, forward_fill
 from tickwise.session import checkpoint
 from tickwise.sources.tables import PRICES_SCHEMA
+from tickwise.streaming.arrivals import arriving_files
 from tickwise.streaming.versions import VersionedTable
 
 KEYS = ["symbol", "date"]
@@ -78,7 +80,9 @@ def changed_rows(table: VersionedTable, bars: DataFrame, days: list[dt.date], re
     spark = bars.sparkSession
     calendar = spark.createDataFrame([(day, days[max(at - CONTEXT_ROWS, 0)]) for at, day in enumerate(days)],
                                      "restart date, context date")
-    restarts = restarts.join(F.broadcast(calendar), "restart")
+    # Few rows become many below: a row for each symbol and day.
+    partitions = partitions_for(spark, restarts.count() * len(days))
+    restarts = restarts.join(F.broadcast(calendar), "restart").repartition(partitions, "symbol")
     grid = restarts.select("symbol", F.explode(F.filter(F.lit(days), lambda day: day >= F.col("restart"))).alias("date"))
     closes = bars.join(restarts.select("symbol"), "symbol", "left_semi").select(*KEYS, "close")
     averages = [F.lit(None).cast("double").alias(name) for name in AVERAGES]
@@ -115,12 +119,13 @@ def update(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
 
 
 def start(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
-          files_per_batch: int | None = 1) -> StreamingQuery:
-    """Start (or resume, from ``state_dir``) the incremental signal job."""
+          files_per_batch: int | None = None) -> StreamingQuery:
+    """Start (or resume, from ``state_dir``) the incremental signal job.
+
+    A batch takes the files that have arrived, see ``arriving_files``.
+    """
     root = state_dir.rstrip("/")
-    reader = spark.readStream.schema(PRICES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, PRICES_SCHEMA, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         update(VersionedTable(batch.sparkSession, f"{root}/signals", KEYS), batch, batch_id)
