@@ -193,3 +193,20 @@ def test_word_price_impact(spark, folder, bars, told):
         if min(seen) < max(seen):
             t = pytest.approx((np.mean(seen) - np.mean(all_reactions)) * len(seen) ** 0.5 / np.std(seen, ddof=1), rel=1e-6, abs=1e-8)
         assert got[word] == (len(seen), pytest.approx(np.mean(seen), abs=1e-12), t, lexicon.get(word))
+
+
+@pytest.mark.parametrize("days", [60, 63, 64, 65, 1000])
+def test_likelihoods_in_blocks_equal_those_day_by_day(days):
+    squares = np.random.default_rng(days).standard_normal(days) ** 2 * 1e-4
+    alpha, beta = np.array([0.0, 0.1, 0.3]), np.array([0.5, 0.85, 0.0])
+    variance, want = np.full(3, squares.mean()), np.zeros(3)
+    for seen in squares:
+        want -= 0.5 * (np.log(variance) + seen / variance)
+        variance = (1 - alpha - beta) * squares.mean() + alpha * seen + beta * variance
+    got, following = volatility.likelihoods(squares, alpha, beta)
+    assert np.allclose(got, want, rtol=1e-12) and np.allclose(following, variance, rtol=1e-12)
+
+
+def test_weights_that_make_no_difference_are_the_first_ones():
+    # All returns are equal, so the variance is the same under all weights.
+    assert volatility.fit_weights(np.full(500, 1e-4))[:2] == (0.0, volatility.MOST_WEIGHT)
