@@ -18,7 +18,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -76,28 +76,34 @@ def changes(table: VersionedTable, bars: DataFrame, days: list[dt.date], known:
 
 
 def changed_rows(table: VersionedTable, bars: DataFrame, days: list[dt.date], restarts: DataFrame) -> DataFrame:
-    """The new rows of all symbols in ``restarts``, from their restart to the end of the calendar."""
+    """The new rows of all symbols in ``restarts``, from their restart to the end of the calendar.
+
+    All that is known of a symbol goes to one partition, once. There its days are made and
+    measured, and the number of partitions follows from the number of these days.
+    """
     spark = bars.sparkSession
     calendar = spark.createDataFrame([(day, days[max(at - CONTEXT_ROWS, 0)]) for at, day in enumerate(days)],
                                      "restart date, context date")
-    # Few rows become many below: a row for each symbol and day.
     partitions = partitions_for(spark, restarts.count() * len(days))
-    restarts = restarts.join(F.broadcast(calendar), "restart").repartition(partitions, "symbol")
-    grid = restarts.select("symbol", F.explode(F.filter(F.lit(days), lambda day: day >= F.col("restart"))).alias("date"))
-    closes = bars.join(restarts.select("symbol"), "symbol", "left_semi").select(*KEYS, "close")
-    averages = [F.lit(None).cast("double").alias(name) for name in AVERAGES]
-    first = restarts.agg(F.min("context")).first()[0]
-    old = table.read(F.col("date") >= first)
-    if old is not None:
-        old = old.join(restarts, "symbol").filter("date >= context")
-        closes = closes.unionByName(old.filter("date >= restart").select(*KEYS, "close"))
-    closes = closes.unionByName(grid.withColumn("close", F.lit(None).cast("double")))
+    # One row without a date stands for all days of its symbol from the restart on.
+    restarts = restarts.join(F.broadcast(calendar), "restart").withColumn("date", F.lit(None).cast("date"))
+    rows = restarts.unionByName(bars.select(*KEYS, "close"), allowMissingColumns=True)
+    old = table.read(F.col("date") >= restarts.agg(F.min("context")).first()[0])
+    if old is None:
+        rows = rows.withColumns({name: F.lit(None).cast("double") for name in ("close_filled", *AVERAGES)})
+    else:
+        rows = rows.unionByName(old.select(*KEYS, "close", "close_filled", *AVERAGES), allowMissingColumns=True)
+    of_symbol = Window.partitionBy("symbol")
+    rows = (rows.repartition(partitions, "symbol")
+            .withColumns({name: F.max(name).over(of_symbol) for name in ("restart", "context")})
+            .filter("restart IS NOT NULL AND (date IS NULL OR date >= context)"))
+    new_days = F.filter(F.lit(days), lambda day: day >= F.col("restart"))
+    rows = rows.withColumn("date", F.explode(F.when(F.col("date").isNull(), new_days).otherwise(F.array("date"))))
+    changed = F.col("date") >= F.col("restart")
     # A late bar may lie before the restart only if it changes nothing.
-    new = (closes.groupBy(*KEYS).agg(F.max("close").alias("close")).join(grid, KEYS, "left_semi")
-           .select(*KEYS, "close", F.col("close").alias("value"), *averages, F.lit(True).alias("changed")))
-    if old is not None:
-        new = new.unionByName(old.filter("date < restart").select(
-            *KEYS, "close", F.col("close_filled").alias("value"), *AVERAGES, F.lit(False).alias("changed")))
+    new = rows.select(*KEYS, "close", F.when(changed, F.col("close")).otherwise(F.col("close_filled")).alias("value"),
+                      *[F.when(~changed, F.col(name)).alias(name) for name in AVERAGES], changed.alias("changed"))
+    new = new.groupBy(*KEYS).agg(*[F.max(name).alias(name) for name in ("close", "value", *AVERAGES, "changed")])
     filled = forward_fill(new, ["value"]).withColumnRenamed("value_filled", "close_filled").drop("value")
     measured = add_rsi(bollinger_bands(filled, "close_filled"), "close_filled").drop("sma_20")
     averaged = measured.groupBy("symbol").applyInPandas(_with_averages, T.StructType(measured.schema.fields))
