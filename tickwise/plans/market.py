@@ -13,6 +13,7 @@ from tickwise.operators import peers
 from tickwise.operators import prices as px
 from tickwise.operators import volatility
 from tickwise.operators.backtest import signal_backtest as _backtest
+from tickwise.operators.parallel import partitions_for
 from tickwise.session import checkpoint, scratch_path
 from tickwise.sources.tables import read_prices, read_watchlist, watchlist_symbols
 
@@ -114,7 +115,8 @@ def technical_analysis(spark: SparkSession, folder: str) -> DataFrame:
     report = scratch_path(spark, "close-fill-report")
     ind.missing_close_report(filled).write.parquet(report)
     log.info("missing closes before and after the fill: %s", report)
-    return ind.technical_analysis(filled)
+    # Spark doesn't know that a symbol's checkpointed rows lie together, and would deal them out to few tasks.
+    return ind.technical_analysis(filled.repartition(partitions_for(spark, filled.count()), "symbol"))
 
 
 def close_fill_report(spark: SparkSession, folder: str) -> DataFrame:
